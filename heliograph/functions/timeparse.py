@@ -26,15 +26,15 @@ def _part(text: Column, idx: int) -> Column:
 def _parts(text: Column):
     ok = text.rlike(ISO_PATTERN)
     date_text = F.concat_ws("-", _part(text, 1), _part(text, 2), _part(text, 3))
-    day = F.try_to_date(F.when(ok, date_text), F.lit("yyyy-MM-dd"))
-    hh = _part(text, 4).cast("int")
-    mi = _part(text, 5).cast("int")
-    ss = F.when(_part(text, 6) == "", F.lit(0)).otherwise(_part(text, 6).cast("int"))
+    day = F.try_to_date(F.when(ok, date_text), "yyyy-MM-dd")
+    hh = _part(text, 4).try_cast("int")
+    mi = _part(text, 5).try_cast("int")
+    ss = F.when(_part(text, 6) == "", F.lit(0)).otherwise(_part(text, 6).try_cast("int"))
     frac_text = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0")
-    frac = F.when(_part(text, 7) == "", F.lit(0)).otherwise(frac_text.cast("long"))
+    frac = F.when(_part(text, 7) == "", F.lit(0)).otherwise(frac_text.try_cast("long"))
     zone = _part(text, 8)
-    off_h = F.substring(zone, 2, 2).cast("int")
-    off_m = F.substring(zone, 5, 2).cast("int")
+    off_h = F.substring(zone, 2, 2).try_cast("int")
+    off_m = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     has_offset = zone != ""
     offset_s = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))

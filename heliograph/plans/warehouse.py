@@ -121,6 +121,7 @@ def refresh(
     full_refresh: bool = False,
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS,
     raise_on_failure: bool = False,
+    run_checks: bool = True,
 ) -> RefreshResult:
     """Build silver and gold from the stored bronze table, then run the checks."""
     selected = tuple(m for m in MODELS if models is None or m in set(models))
@@ -142,6 +143,8 @@ def refresh(
     finally:
         silver.unpersist()
     report_path = run.audit_path("dq_report")
+    if not run_checks:
+        return RefreshResult(selected, mode, report_path, True)
     report = suite_of(published_models(run, view))
     overwrite_table(report.coalesce(1), report_path)
     passed = run.spark.read.parquet(report_path).where(~F.col("passed")).count() == 0

@@ -12,6 +12,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """Path of raw table ``name`` for a file stream.
+
+    A file stream source needs a folder or a glob; ending the path in a
+    one-character class makes it a glob that matches exactly the table, whether
+    the table is one Parquet file or a folder of them.
+    """
+    path = table_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``source_dir`` with its declared schema."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(source_dir, name))

@@ -57,13 +57,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty table at ``path`` unless one exists already."""
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def create_if_absent(spark: SparkSession, path: str, schema: T.StructType | str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table at ``path`` unless one exists already.
+
+    A partitioned table gets one empty, schema-carrying file in its NULL
+    partition, so that SQL reading the folder by path can resolve its columns
+    before the first rows arrive. No merge ever touches that partition.
+    """
+    if table_exists(spark, path):
+        return
     empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("ignore")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        placeholder = "/".join(f"{c}={NULL_PARTITION}" for c in partition_by)
+        empty.drop(*partition_by).write.mode("ignore").parquet(f"{path}/{placeholder}")
+    else:
+        empty.write.mode("ignore").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -147,11 +159,13 @@ def merge_into(
     order: Sequence[str],
     partition_col: str = "date_day",
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    incoming_wins_ties: bool = True,
 ) -> list:
     """Merge ``incoming`` into the partitioned table at ``path``, last write wins.
 
     Per key the row with the greatest ``order`` wins over stored and incoming rows
-    alike; an incoming row wins a tie. Whole touched partitions are rewritten, so
+    alike; an incoming row wins a tie unless ``incoming_wins_ties`` is false (then
+    re-applying a row never changes the stored one). Whole touched partitions are rewritten, so
     stored rows no incoming key matches survive. Returns the touched partition
     values; empty input writes nothing.
 
@@ -169,7 +183,8 @@ def merge_into(
     stored_counts = partition_counts(stored, partition_col)
     counts = {d: incoming_counts.get(d, 0) + stored_counts.get(d, 0) for d in touched}
     reduced = latest_per_key(incoming, keys, order)
-    both = stored.withColumn("_incoming", F.lit(0)).unionByName(reduced.withColumn("_incoming", F.lit(1)))
+    newer = 1 if incoming_wins_ties else -1
+    both = stored.withColumn("_incoming", F.lit(0)).unionByName(reduced.withColumn("_incoming", F.lit(newer)))
     spread = laid_out(both, partition_col, keys, file_buckets(counts, rows_per_file))
     merged = latest_per_key(spread, [partition_col, "_bucket", *keys], [*order, "_incoming"]).drop("_incoming", "_bucket")
     replace_partitions(merged, path, [partition_col])
