@@ -3,9 +3,12 @@
 Accepted text is a date, ``T`` or one space, hours and minutes, optional seconds
 with an optional fraction, and an optional offset ``Z`` or ``+hh:mm``/``-hh:mm``.
 Text with an offset names that instant; text without one is read as UTC (or, for
-:func:`parse_local_timestamp`, as local time at a given offset). Anything else
-gives NULL. The result is built from the parts arithmetically, so it never
-depends on the session time zone.
+:func:`parse_local_timestamp`, as local time at a given offset). Anything else,
+including impossible dates and times, gives NULL.
+
+One regular expression checks the shape; Spark's strict datetime parser then
+reads the text with an explicit zone (``Z`` is appended when the text has none),
+so the result never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -13,54 +16,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
-)
-
-
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, idx)
-
-
-def _parts(text: Column):
-    ok = text.rlike(ISO_PATTERN)
-    date_text = F.concat_ws("-", _part(text, 1), _part(text, 2), _part(text, 3))
-    day = F.try_to_date(F.when(ok, date_text), "yyyy-MM-dd")
-    hh = _part(text, 4).try_cast("int")
-    mi = _part(text, 5).try_cast("int")
-    ss = F.when(_part(text, 6) == "", F.lit(0)).otherwise(_part(text, 6).try_cast("int"))
-    frac_text = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0")
-    frac = F.when(_part(text, 7) == "", F.lit(0)).otherwise(frac_text.try_cast("long"))
-    zone = _part(text, 8)
-    off_h = F.substring(zone, 2, 2).try_cast("int")
-    off_m = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    has_offset = zone != ""
-    offset_s = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
-    valid = (
-        ok
-        & day.isNotNull()
-        & (hh <= 23)
-        & (mi <= 59)
-        & (ss <= 59)
-        & (~has_offset | (zone == "Z") | ((off_h <= 23) & (off_m <= 59)))
-    )
-    local_micros = (
-        F.unix_date(day).cast("long") * F.lit(86_400_000_000)
-        + hh.cast("long") * F.lit(3_600_000_000)
-        + mi.cast("long") * F.lit(60_000_000)
-        + ss.cast("long") * F.lit(1_000_000)
-        + frac
-    )
-    return valid, has_offset, offset_s, local_micros
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+
+
+def _col(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _has_offset(t: Column) -> Column:
+    return t.rlike(OFFSET_SUFFIX)
+
+
+def _as_utc_instant(t: Column) -> Column:
+    """The instant of accepted text, reading text without offset as UTC."""
+    normalized = F.regexp_replace(t, " ", "T")
+    zoned = F.when(_has_offset(t), normalized).otherwise(F.concat(normalized, F.lit("Z")))
+    return F.when(t.rlike(ISO_SHAPE), F.try_to_timestamp(zoned, F.lit(PARSE_PATTERN)))
 
 
 def parse_timestamp_utc(text: Column | str) -> Column:
     """Timestamp of an ISO-8601 text; no offset means UTC; NULL when not accepted."""
-    t = F.col(text) if isinstance(text, str) else text
-    valid, _, offset_s, local_micros = _parts(t)
-    return F.when(valid, F.timestamp_micros(local_micros - offset_s.cast("long") * F.lit(1_000_000)))
+    return _as_utc_instant(_col(text))
 
 
 def parse_local_timestamp(text: Column | str, utc_offset_seconds: Column) -> Column:
@@ -69,7 +47,7 @@ def parse_local_timestamp(text: Column | str, utc_offset_seconds: Column) -> Col
     Local text is shifted by ``utc_offset_seconds`` (UTC = local - offset); a NULL
     offset counts as 0. Text with an explicit offset is honoured and not shifted.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    valid, has_offset, offset_s, local_micros = _parts(t)
-    shift = F.when(has_offset, offset_s.cast("long")).otherwise(F.coalesce(utc_offset_seconds.cast("long"), F.lit(0)))
-    return F.when(valid, F.timestamp_micros(local_micros - shift * F.lit(1_000_000)))
+    t = _col(text)
+    instant = _as_utc_instant(t)
+    shift = F.when(_has_offset(t), F.lit(0)).otherwise(F.coalesce(utc_offset_seconds.cast("long"), F.lit(0)))
+    return F.timestamp_micros(F.unix_micros(instant) - shift * F.lit(1_000_000))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.models.bronze import bronze_candidates
-from heliograph.operators.constraints import constraint_violations, rejected_batches
+from heliograph.operators.constraints import REQUIRED_COLUMNS, rejected_batches
 from heliograph.plans.common import Run, median_batch_id
 from heliograph.schemas import BRONZE_READINGS, READING_KEY
 from heliograph.sources import tables
@@ -52,14 +52,32 @@ def load_readings(run: Run, readings: DataFrame, target: str | None = None, tag:
     accepted rows. Rejected batches never reach the target.
     """
     target = target or run.bronze_path
-    violations = materialize(constraint_violations(readings), run.audit_path(f"{tag}_rejected_batches"))
+    report = materialize(batch_report(readings), run.audit_path(f"{tag}_batch_report"))
+    violations = materialize(violations_of(report), run.audit_path(f"{tag}_rejected_batches"))
     rejected = materialize(rejected_batches(violations), run.scratch(f"{tag}_rejected_ids"))
-    per_batch = readings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    per_batch = materialize(per_batch, run.audit_path(f"{tag}_batch_report"))
-    rows_read = per_batch.agg(F.coalesce(F.sum("rows_read"), F.lit(0))).first()[0]
+    rows_read = report.agg(F.coalesce(F.sum("rows_read"), F.lit(0))).first()[0]
     create_if_absent(run.spark, target, BRONZE_READINGS, ["date_day"])
-    touched = merge_into(run.spark, bronze_candidates(readings, rejected), target, BRONZE_READINGS, READING_KEY, ["ingest_seq"])
-    return LoadReport(int(rows_read), touched, run.audit_path(f"{tag}_rejected_batches"), run.audit_path(f"{tag}_batch_report"))
+    merged = merge_into(run.spark, bronze_candidates(readings, rejected), target, BRONZE_READINGS, READING_KEY, ["ingest_seq"])
+    return LoadReport(int(rows_read), merged.touched, run.audit_path(f"{tag}_rejected_batches"), run.audit_path(f"{tag}_batch_report"))
+
+
+def batch_report(readings: DataFrame) -> DataFrame:
+    """Per batch: rows read and NULL counts of each required column, in one pass."""
+    return readings.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS],
+    )
+
+
+def violations_of(report: DataFrame) -> DataFrame:
+    """(batch_id, column_name, null_rows) for each required column with NULLs."""
+    stacked = report.select(
+        "batch_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("null_rows")) for c in REQUIRED_COLUMNS
+        ])).alias("_v"),
+    )
+    return stacked.select("batch_id", "_v.column_name", "_v.null_rows").where(F.col("null_rows") > 0)
 
 
 def read_bronze(run: Run, path: str | None = None) -> DataFrame:
@@ -73,6 +91,14 @@ def readings_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_bronze(run).select(*READINGS_INGEST_COLUMNS)
 
 
+def batch_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per collector batch: rows read, NULLs per required column, and whether it is rejected."""
+    report = batch_report(tables.weather_readings(spark, source_dir))
+    nulls = [F.col(f"null_{c}") for c in REQUIRED_COLUMNS]
+    rejected = F.greatest(*nulls) > 0
+    return report.select("batch_id", "rows_read", *nulls, rejected.alias("rejected"))
+
+
 def split_by_median(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows below the median batch_id, and the rest."""
     m = median_batch_id(readings)

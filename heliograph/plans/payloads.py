@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +48,23 @@ def ingest_payloads(
     """
     target = target or run.bronze_path
     write_time = write_time or utc_now()
-    annotated = P.annotate(P.decode(payloads))
-    quarantine_path = run.audit_path(f"{tag}_quarantine")
-    quarantined = annotated.where(F.col("reason").isNotNull()).select(
-        "payload_id", "site_id", "requested_at", "http_status", "reason", "body"
-    ).dropDuplicates(["payload_id"])
-    overwrite_table(quarantined, quarantine_path)
-    rows = P.payload_bronze_rows(payloads, F.lit(write_time).cast("timestamp"))
-    create_if_absent(run.spark, target, BRONZE_PAYLOAD_ROWS, ["date_day"])
-    touched = merge_into(
-        run.spark, rows, target, BRONZE_PAYLOAD_ROWS, READING_KEY, ["payload_id"], incoming_wins_ties=False
-    )
-    if not touched:
-        return IngestReport(0, [], quarantine_path)
-    upserted = rows.count()
-    return IngestReport(int(upserted), touched, quarantine_path)
+    # Decoded once and kept for the quarantine and the merge; recomputed from the
+    # landed payloads if an executor holding part of it is lost.
+    annotated = P.annotate(P.decode(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine_path = run.audit_path(f"{tag}_quarantine")
+        quarantined = annotated.where(F.col("reason").isNotNull()).select(
+            "payload_id", "site_id", "requested_at", "http_status", "reason", "body"
+        ).dropDuplicates(["payload_id"])
+        overwrite_table(quarantined, quarantine_path)
+        rows = P.bronze_rows_of(annotated, F.lit(write_time).cast("timestamp"))
+        create_if_absent(run.spark, target, BRONZE_PAYLOAD_ROWS, ["date_day"])
+        merged = merge_into(
+            run.spark, rows, target, BRONZE_PAYLOAD_ROWS, READING_KEY, ["payload_id"], incoming_wins_ties=False
+        )
+    finally:
+        annotated.unpersist()
+    return IngestReport(merged.incoming_rows, merged.touched, quarantine_path)
 
 
 def read_payload_bronze(run: Run) -> DataFrame:

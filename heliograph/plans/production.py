@@ -30,9 +30,8 @@ def load_telemetry(run: Run, telemetry: DataFrame) -> int:
     """Merge telemetry into the bronze telemetry table; returns rows read."""
     path = run.path("bronze", TELEMETRY_TABLE)
     create_if_absent(run.spark, path, BRONZE_TELEMETRY, ["date_day"])
-    rows = telemetry.count()
-    merge_into(run.spark, TM.telemetry_rows(telemetry), path, BRONZE_TELEMETRY, TELEMETRY_KEY, ["ingest_seq"])
-    return rows
+    merged = merge_into(run.spark, TM.telemetry_rows(telemetry), path, BRONZE_TELEMETRY, TELEMETRY_KEY, ["ingest_seq"])
+    return merged.incoming_rows
 
 
 def read_telemetry_bronze(run: Run) -> DataFrame:
@@ -137,6 +136,11 @@ def worst_forecast_sites(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.worst_forecast_sites(FC.forecast_mae(_errors(i)), i.sites)
 
 
+def running_forecast_mae(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's running MAE per site and date; its last value is forecast_mae."""
+    return FC.running_mae(_errors(daily_inputs(spark, source_dir, "running_forecast_mae")))
+
+
 def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     i = daily_inputs(spark, source_dir, "actual_vs_forecast")
     return FC.actual_vs_forecast(i.daily, FC.next_day_forecast(i.weather, i.daily))

@@ -182,8 +182,12 @@ def payload_bronze_rows(payloads: DataFrame, ingested_at: Column, local_times: b
     Repeated payload rows are not removed here: they produce identical rows, which
     the last-write-wins merge collapses, so no extra shuffle of bodies is needed.
     """
-    annotated = annotate(decode(payloads), local_times=local_times).where(F.col("reason").isNull())
-    rows = explode_rows(annotated)
+    return bronze_rows_of(annotate(decode(payloads), local_times=local_times), ingested_at)
+
+
+def bronze_rows_of(annotated: DataFrame, ingested_at: Column) -> DataFrame:
+    """Bronze candidate rows of annotated payloads that pass every check."""
+    rows = explode_rows(annotated.where(F.col("reason").isNull()))
     return rows.select(
         "timestamp_utc", "latitude", "longitude", "variable_name", "value", "unit", "payload_id",
         ingested_at.alias("ingested_at"),

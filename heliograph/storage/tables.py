@@ -44,10 +44,18 @@ class Warehouse:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (an empty one counts)."""
+    """True when ``path`` holds a table written by Spark (an empty one counts).
+
+    Asks the cluster's file system for the folder's success marker: one metadata
+    call, instead of listing every partition of the table.
+    """
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        return True
     try:
-        resolved = spark.read.parquet(path)
-        return resolved is not None
+        return spark.read.parquet(path) is not None
     except AnalysisException:
         return False
 
@@ -70,7 +78,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType | str,
     """
     if table_exists(spark, path):
         return
-    empty = spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema).coalesce(1)
     if partition_by:
         placeholder = "/".join(f"{c}={NULL_PARTITION}" for c in partition_by)
         empty.drop(*partition_by).write.mode("ignore").parquet(f"{path}/{placeholder}")
@@ -150,6 +158,14 @@ def laid_out(df: DataFrame, partition_col: str, keys: Sequence[str], buckets: di
 DEFAULT_ROWS_PER_FILE = 4_000_000
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    """What a merge touched: the partition values rewritten and the input row count."""
+
+    touched: list
+    incoming_rows: int
+
+
 def merge_into(
     spark: SparkSession,
     incoming: DataFrame,
@@ -160,14 +176,14 @@ def merge_into(
     partition_col: str = "date_day",
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     incoming_wins_ties: bool = True,
-) -> list:
+) -> MergeResult:
     """Merge ``incoming`` into the partitioned table at ``path``, last write wins.
 
     Per key the row with the greatest ``order`` wins over stored and incoming rows
     alike; an incoming row wins a tie unless ``incoming_wins_ties`` is false (then
     re-applying a row never changes the stored one). Whole touched partitions are rewritten, so
     stored rows no incoming key matches survive. Returns the touched partition
-    values; empty input writes nothing.
+    values and the number of incoming rows; empty input writes nothing.
 
     The incoming rows are first reduced per key (partially aggregated, so hot keys
     and repeated copies shrink before any shuffle). Stored rows are already one
@@ -177,7 +193,7 @@ def merge_into(
     incoming_counts = partition_counts(incoming, partition_col)
     touched = sorted(incoming_counts)
     if not touched:
-        return []
+        return MergeResult([], 0)
     create_if_absent(spark, path, schema, [partition_col])
     stored = read_table(spark, path, schema).where(F.col(partition_col).isin(touched))
     stored_counts = partition_counts(stored, partition_col)
@@ -188,7 +204,7 @@ def merge_into(
     spread = laid_out(both, partition_col, keys, file_buckets(counts, rows_per_file))
     merged = latest_per_key(spread, [partition_col, "_bucket", *keys], [*order, "_incoming"]).drop("_incoming", "_bucket")
     replace_partitions(merged, path, [partition_col])
-    return touched
+    return MergeResult(touched, int(sum(incoming_counts.values())))
 
 
 def write_partitioned(

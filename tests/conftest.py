@@ -27,6 +27,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
         .getOrCreate()
     )
