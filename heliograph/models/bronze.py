@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from heliograph.functions.calendar import utc_date
 from heliograph.functions.keys import surrogate_key
 from heliograph.operators.constraints import accepted_rows
-from heliograph.operators.dedup import latest_per_key
+from heliograph.operators.dedup import latest_per_key, latest_values
 from heliograph.schemas import BRONZE_READINGS, READING_KEY
 
 
@@ -28,8 +28,15 @@ def bronze_candidates(readings: DataFrame, rejected: DataFrame) -> DataFrame:
     return with_date(accepted_rows(readings, rejected)).select(*BRONZE_READINGS.fieldNames())
 
 
-def bronze_from_readings(readings: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Bronze over collector readings: rejected batches dropped, largest ingest_seq wins."""
+def bronze_from_readings(readings: DataFrame, rejected: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Bronze over collector readings: rejected batches dropped, largest ingest_seq wins.
+
+    With ``columns``, only those bronze columns (besides the key and
+    ``ingest_seq``) are carried, so the scan reads no more than the consumer needs.
+    """
+    if columns is not None:
+        accepted = accepted_rows(readings.select(*READING_KEY, "ingest_seq", "batch_id", *[c for c in columns if c != "batch_id"]), rejected)
+        return latest_values(accepted, READING_KEY, "ingest_seq", [c for c in columns if c != "ingest_seq"])
     return latest_per_key(bronze_candidates(readings, rejected), READING_KEY, ["ingest_seq"])
 
 

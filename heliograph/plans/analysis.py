@@ -10,14 +10,14 @@ from heliograph.functions.keys import key_text, surrogate_key as hashed
 from heliograph.models.bronze import audit_columns
 from heliograph.models.silver import stg_meteo_hourly as pivot
 from heliograph.operators.constraints import accepted_rows, constraint_violations
-from heliograph.plans.common import Run, bronze_plan, rejected_batch_ids
+from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan, rejected_batch_ids
 from heliograph.sources import tables
 from heliograph.sources.requests import request_plan as plan_requests
 
 
-def _bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _bronze(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     run = Run.fresh(spark, name)
-    return bronze_plan(run, tables.weather_readings(spark, source_dir))
+    return bronze_plan(run, tables.weather_readings(spark, source_dir), columns)
 
 
 def _accepted(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,7 +27,7 @@ def _accepted(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return pivot(_bronze(spark, source_dir, name))
+    return pivot(_bronze(spark, source_dir, name, SILVER_INPUT))
 
 
 def bronze_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def bronze_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each bronze row's stable id and last write time."""
-    return audit_columns(_bronze(spark, source_dir, "bronze_audit_columns"))
+    return audit_columns(_bronze(spark, source_dir, "bronze_audit_columns", ["ingested_at"]))
 
 
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,11 +60,11 @@ def forecast_lead_error(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_variables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.unknown_variables(_bronze(spark, source_dir, "unknown_variables"))
+    return A.unknown_variables(_bronze(spark, source_dir, "unknown_variables", ["value", "unit"]))
 
 
 def busiest_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.busiest_locations(_bronze(spark, source_dir, "busiest_locations"))
+    return A.busiest_locations(_bronze(spark, source_dir, "busiest_locations", []))
 
 
 def location_variants(spark: SparkSession, source_dir: str) -> DataFrame:

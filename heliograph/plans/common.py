@@ -52,9 +52,13 @@ def rejected_batch_ids(run: Run, readings: DataFrame, name: str = "rejected_batc
     return materialize(rejected_batches(violations), run.scratch(name))
 
 
-def bronze_plan(run: Run, readings: DataFrame) -> DataFrame:
-    """Bronze over ``readings`` as a plan, without publishing it."""
-    return bronze_from_readings(readings, rejected_batch_ids(run, readings))
+def bronze_plan(run: Run, readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Bronze over ``readings`` as a plan, without publishing it (see ``bronze_from_readings``)."""
+    return bronze_from_readings(readings, rejected_batch_ids(run, readings), columns)
+
+
+# Bronze columns the silver pivot reads besides the key.
+SILVER_INPUT = ["value"]
 
 
 def median_batch_id(readings: DataFrame) -> float:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliograph.config import GOLD
 from heliograph.models.silver import stg_meteo_hourly as pivot
-from heliograph.plans.common import Run, bronze_plan
+from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan
 from heliograph.production import forecast as FC
 from heliograph.production import telemetry as TM
 from heliograph.quality.checks import QualityCheckFailed
@@ -63,7 +63,7 @@ def daily_inputs(spark: SparkSession, source_dir: str, name: str) -> Inputs:
     run = Run.fresh(spark, name)
     sites = tables.sites(spark, source_dir)
     daily = TM.daily_production(TM.telemetry_bronze(tables.telemetry(spark, source_dir)))
-    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir)))
+    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
     weather = FC.daily_weather(silver, sites)
     return Inputs(
         materialize(daily, run.scratch("daily_production")),
@@ -110,7 +110,7 @@ def is_daytime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.fresh(spark, "daily_weather")
-    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir)))
+    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
     return FC.daily_weather(silver, tables.sites(spark, source_dir))
 
 
@@ -170,7 +170,7 @@ def hourly_weather_production(spark: SparkSession, source_dir: str) -> DataFrame
     run = Run.fresh(spark, "hourly_weather_production")
     sites = tables.sites(spark, source_dir).select("site_id", "latitude", "longitude")
     hourly = TM.hourly_production(_telemetry_bronze(spark, source_dir)).join(sites, "site_id", "inner")
-    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir)))
+    silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
     weather = silver.select(F.col("timestamp_utc").alias("hour_utc"), "latitude", "longitude", *[c for c in silver.columns if c.endswith(("_s", "_wm2", "_pct"))])
     joined = hourly.join(weather, ["hour_utc", "latitude", "longitude"], "inner")
     return joined.select(

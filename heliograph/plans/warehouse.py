@@ -29,7 +29,7 @@ from heliograph.models.incremental import (
 )
 from heliograph.models.silver import bronze_scan_non_null as scan_non_null, silver_view_sql, stg_meteo_hourly as pivot
 from heliograph.plans.bronze import load_readings, read_bronze, split_by_median
-from heliograph.plans.common import Run, bronze_plan
+from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan
 from heliograph.quality.checks import (
     Models,
     QualityCheckFailed,
@@ -163,7 +163,7 @@ def _loaded(spark: SparkSession, source_dir: str, name: str) -> Run:
 def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Silver over bronze derived from all readings, as a plan."""
     run = Run.fresh(spark, name)
-    return pivot(bronze_plan(run, tables.weather_readings(spark, source_dir)))
+    return pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_scan_non_null(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.fresh(spark, "bronze_scan_non_null")
-    return scan_non_null(bronze_plan(run, tables.weather_readings(spark, source_dir)))
+    return scan_non_null(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
 
 
 def stg_meteo_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def _split_history(spark: SparkSession, source_dir: str, name: str) -> Run:
     readings = tables.weather_readings(spark, source_dir)
     older, newer = split_by_median(readings)
     load_readings(run, older, tag="older")
-    write_fact_full(run, pivot(bronze_plan(run, older)))
+    write_fact_full(run, pivot(bronze_plan(run, older, SILVER_INPUT)))
     load_readings(run, newer, tag="newer")
     return run
 
