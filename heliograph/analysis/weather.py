@@ -101,8 +101,9 @@ def unknown_variables(bronze: DataFrame) -> DataFrame:
 def busiest_locations(bronze: DataFrame, top: int = TOP_LOCATIONS) -> DataFrame:
     """The locations with the most bronze keys, their share of all keys, ranked."""
     per_place = bronze.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("keys"))
-    # One row per location, so the window over all of them is small.
-    with_share = per_place.withColumn("share", F.col("keys") / F.sum("keys").over(Window.partitionBy()))
+    # The total is a scalar subquery: computed once, distributed, and inlined.
+    total = per_place.agg(F.sum("keys")).scalar()
+    with_share = per_place.withColumn("share", F.col("keys") / total)
     order = [F.col("keys").desc(), F.col("latitude").asc(), F.col("longitude").asc()]
     ranked = with_share.orderBy(*order).limit(top)
     return ranked.select(

@@ -140,13 +140,16 @@ def refresh(
             else:
                 load_fact_incremental(run, silver, lookback_hours)
                 mode = "incremental"
+        report_path = run.audit_path("dq_report")
+        if not run_checks:
+            return RefreshResult(selected, mode, report_path, True)
+        # The view is read once, before any other write, so the persisted frame is
+        # exactly what it returns; checking it spares a second pivot of bronze.
+        published = published_models(run, view)
+        checked = Models(silver, published.dim_location, published.dim_time, published.fct_meteo_hourly)
+        overwrite_table(suite_of(checked).coalesce(1), report_path)
     finally:
         silver.unpersist()
-    report_path = run.audit_path("dq_report")
-    if not run_checks:
-        return RefreshResult(selected, mode, report_path, True)
-    report = suite_of(published_models(run, view))
-    overwrite_table(report.coalesce(1), report_path)
     passed = run.spark.read.parquet(report_path).where(~F.col("passed")).count() == 0
     if raise_on_failure and not passed:
         raise QualityCheckFailed(f"data-quality checks failed; see {report_path}")
