@@ -165,10 +165,17 @@ def silver_readings_stream(run: Run, settings: StreamSettings) -> str:
         pairs = rows.select("batch_id", "date_day").distinct()
         pairs.write.mode("overwrite").parquet(f"{batch_dates}/epoch={epoch_id}")
         touched_batches = rows.select("batch_id").distinct()
-        stored = spark.read.schema(landed_schema).parquet(landing).join(touched_batches, "batch_id", "left_semi")
+        all_pairs = spark.read.schema("batch_id bigint, date_day date").parquet(batch_dates)
+        # Only the dates holding rows of the touched batches are read, found through
+        # the small batch-to-date index rather than by scanning all landed rows.
+        batch_days = [r[0] for r in all_pairs.join(touched_batches, "batch_id", "left_semi").select("date_day").distinct().collect()]
+        stored = (
+            spark.read.schema(landed_schema).parquet(landing)
+            .where(F.col("date_day").isin(batch_days))
+            .join(touched_batches, "batch_id", "left_semi")
+        )
         newly_rejected = rejected_batches(constraint_violations(stored))
         newly_rejected.write.mode("overwrite").parquet(f"{rejected_log}/epoch={epoch_id}")
-        all_pairs = spark.read.schema("batch_id bigint, date_day date").parquet(batch_dates)
         dates_of_rejected = all_pairs.join(newly_rejected, "batch_id", "left_semi").select("date_day")
         dates = sorted(
             {r[0] for r in rows.select("date_day").distinct().collect()}
