@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliograph.functions.keys import hour_location_key
+from heliograph.functions.keys import NULL_FIELD_TEXT, hour_location_key
 from heliograph.schemas import HOUR_KEY, METRICS, STG_METEO_HOURLY
 
 SCAN_COLUMNS = ("timestamp_utc", "latitude", "longitude", "variable_name", "value")
@@ -55,7 +55,7 @@ FROM (
 )
 """
 
-_NULL_TEXT = "'_dbt_utils_surrogate_key_null_'"
+_NULL_TEXT = f"'{NULL_FIELD_TEXT}'"
 
 _TS_TEXT = (
     "coalesce(concat("
