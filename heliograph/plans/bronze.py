@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.models.bronze import bronze_candidates
-from heliograph.operators.constraints import REQUIRED_COLUMNS, rejected_batches
+from heliograph.operators.constraints import REQUIRED_COLUMNS
 from heliograph.plans.common import Run, median_batch_id
 from heliograph.schemas import BRONZE_READINGS, READING_KEY
 from heliograph.sources import tables
@@ -54,7 +54,7 @@ def load_readings(run: Run, readings: DataFrame, target: str | None = None, tag:
     target = target or run.bronze_path
     report = materialize(batch_report(readings), run.audit_path(f"{tag}_batch_report"))
     violations = materialize(violations_of(report), run.audit_path(f"{tag}_rejected_batches"))
-    rejected = materialize(rejected_batches(violations), run.scratch(f"{tag}_rejected_ids"))
+    rejected = violations.select("batch_id")
     rows_read = report.agg(F.coalesce(F.sum("rows_read"), F.lit(0))).first()[0]
     create_if_absent(run.spark, target, BRONZE_READINGS, ["date_day"])
     merged = merge_into(run.spark, bronze_candidates(readings, rejected), target, BRONZE_READINGS, READING_KEY, ["ingest_seq"])
@@ -170,8 +170,8 @@ def replay_batches(run: Run, readings: DataFrame, chunks: int = 4) -> int:
     applied = 0
     for lo, hi in batch_ranges(readings, chunks):
         part = readings.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi))
-        load_readings(run, part, tag=f"replay_{lo}")
-        rejected = run.spark.read.parquet(run.scratch(f"replay_{lo}_rejected_ids")).count()
+        report = load_readings(run, part, tag=f"replay_{lo}")
+        rejected = run.spark.read.parquet(report.rejected_path).select("batch_id").distinct().count()
         applied += part.select("batch_id").distinct().count() - rejected
     return applied
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heliograph.config import AUDIT, BRONZE, GOLD, new_run_root
 from heliograph.models.bronze import bronze_from_readings
-from heliograph.operators.constraints import constraint_violations, rejected_batches
+from heliograph.operators.constraints import constraint_violations
 from heliograph.storage.tables import Warehouse, materialize
 
 
@@ -49,7 +49,8 @@ def rejected_batch_ids(run: Run, readings: DataFrame, name: str = "rejected_batc
     Writing the (small) result first lets every later join see its real size.
     """
     violations = materialize(constraint_violations(readings), run.scratch(f"{name}_violations"))
-    return materialize(rejected_batches(violations), run.scratch(name))
+    # An anti join needs no distinct keys on its small side, so no shuffle is added.
+    return violations.select("batch_id")
 
 
 def bronze_plan(run: Run, readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
