@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliograph.functions.calendar import utc_date
 from heliograph.models.bronze import bronze_candidates
 from heliograph.operators.constraints import REQUIRED_COLUMNS
 from heliograph.plans.common import Run, median_batch_id
@@ -52,23 +53,46 @@ def load_readings(run: Run, readings: DataFrame, target: str | None = None, tag:
     accepted rows. Rejected batches never reach the target.
     """
     target = target or run.bronze_path
-    report = materialize(batch_report(readings), run.audit_path(f"{tag}_batch_report"))
+    by_day = materialize(batch_day_report(readings), run.scratch(f"{tag}_batch_days"))
+    report = materialize(batch_report_of(by_day), run.audit_path(f"{tag}_batch_report"))
     violations = materialize(violations_of(report), run.audit_path(f"{tag}_rejected_batches"))
     rejected = violations.select("batch_id")
     rows_read = report.agg(F.coalesce(F.sum("rows_read"), F.lit(0))).first()[0]
+    accepted_days = by_day.join(rejected, "batch_id", "left_anti").groupBy("date_day").agg(F.sum("rows_read"))
+    counts = {r[0]: r[1] for r in accepted_days.collect() if r[0] is not None}
     create_if_absent(run.spark, target, BRONZE_READINGS, ["date_day"])
-    merged = merge_into(run.spark, bronze_candidates(readings, rejected), target, BRONZE_READINGS, READING_KEY, ["ingest_seq"])
+    merged = merge_into(
+        run.spark, bronze_candidates(readings, rejected), target, BRONZE_READINGS, READING_KEY, ["ingest_seq"],
+        incoming_counts=counts,
+    )
     return LoadReport(int(rows_read), merged.touched, run.audit_path(f"{tag}_rejected_batches"), run.audit_path(f"{tag}_batch_report"))
 
 
-def batch_report(readings: DataFrame) -> DataFrame:
-    """Per batch: rows read and NULL counts of each required column, in one pass."""
-    return readings.groupBy("batch_id").agg(
+def batch_day_report(readings: DataFrame) -> DataFrame:
+    """Per batch and UTC date: rows and NULL counts of each required column, in one pass.
+
+    A batch spans a couple of days, so this stays small; it gives both the batch
+    report and the rows per date a merge will rewrite, without another pass.
+    """
+    return readings.groupBy("batch_id", utc_date("timestamp_utc").alias("date_day")).agg(
         F.count(F.lit(1)).alias("rows_read"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS],
     )
 
 
+def batch_report_of(by_day: DataFrame) -> DataFrame:
+    """Per batch: rows read and NULL counts of each required column."""
+    return by_day.groupBy("batch_id").agg(
+        F.sum("rows_read").alias("rows_read"),
+        *[F.sum(f"null_{c}").alias(f"null_{c}") for c in REQUIRED_COLUMNS],
+    )
+
+
+def batch_report(readings: DataFrame) -> DataFrame:
+    """Per batch: rows read and NULL counts of each required column, in one pass."""
+    return batch_report_of(batch_day_report(readings))
+
+
 def violations_of(report: DataFrame) -> DataFrame:
     """(batch_id, column_name, null_rows) for each required column with NULLs."""
     stacked = report.select(

@@ -176,13 +176,16 @@ def merge_into(
     partition_col: str = "date_day",
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     incoming_wins_ties: bool = True,
+    incoming_counts: dict | None = None,
 ) -> MergeResult:
     """Merge ``incoming`` into the partitioned table at ``path``, last write wins.
 
     Per key the row with the greatest ``order`` wins over stored and incoming rows
     alike; an incoming row wins a tie unless ``incoming_wins_ties`` is false (then
-    re-applying a row never changes the stored one). Whole touched partitions are rewritten, so
-    stored rows no incoming key matches survive. Returns the touched partition
+    re-applying a row never changes the stored one). Whole touched partitions are
+    rewritten, so stored rows no incoming key matches survive. ``incoming_counts``
+    (rows per partition value) may be passed when already known, sparing a pass over
+    the input. Returns the touched partition
     values and the number of incoming rows; empty input writes nothing.
 
     The incoming rows are first reduced per key (partially aggregated, so hot keys
@@ -190,7 +193,8 @@ def merge_into(
     per key, so the merge itself needs one shuffle, which also lays out the files.
     """
     incoming = incoming.select(*schema.fieldNames())
-    incoming_counts = partition_counts(incoming, partition_col)
+    if incoming_counts is None:
+        incoming_counts = partition_counts(incoming, partition_col)
     touched = sorted(incoming_counts)
     if not touched:
         return MergeResult([], 0)
