@@ -173,3 +173,26 @@ def test_quality_checks_find_range_and_orphan_rows(spark):
     assert report[("fct_meteo_hourly", "cloud_cover_pct", "between")] == 2
     assert report[("fct_meteo_hourly", "time_key", "relationships")] == 1
     assert sum(report.values()) == 3
+
+
+def test_per_location_cutoffs_do_not_hide_a_slow_site(spark):
+    run = _fact_run(spark, "t_per_loc", [
+        (1, 1, ts(1, 0), 58.0, 22.0, "cloud_cover", 1.0, "%"),
+        (2, 1, ts(5, 0), 60.0, 7.0, "cloud_cover", 2.0, "%"),
+    ])
+    load_readings(run, readings(spark, [
+        (10, 2, ts(1, 0), 58.0, 22.0, "cloud_cover", 10.0, "%"),
+        (11, 2, ts(1, 1), 58.0, 22.0, "cloud_cover", 11.0, "%"),
+        (12, 2, ts(4, 12), 60.0, 7.0, "cloud_cover", 20.0, "%"),
+        (13, 3, ts(2, 0), -0.0, 0.0001, "cloud_cover", 30.0, "%"),
+    ]), tag="second")
+    silver = stg_meteo_hourly(read_bronze(run))
+    load_fact_per_location(run, silver)
+    got = {(r.timestamp_utc, r.location_key): r.cloud_cover_pct for r in read_fact(run).collect()}
+    by_time = {t: v for (t, _), v in got.items()}
+    assert by_time[dt.datetime(2025, 6, 1, 0)] == 10.0
+    assert by_time[dt.datetime(2025, 6, 1, 1)] == 11.0
+    assert by_time[dt.datetime(2025, 6, 4, 12)] == 20.0
+    assert by_time[dt.datetime(2025, 6, 5, 0)] == 2.0
+    assert by_time[dt.datetime(2025, 6, 2, 0)] == 30.0
+    assert len(got) == 5
