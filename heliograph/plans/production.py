@@ -19,7 +19,7 @@ from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan
 from heliograph.production import forecast as FC
 from heliograph.production import telemetry as TM
 from heliograph.quality.checks import QualityCheckFailed
-from heliograph.schemas import BRONZE_TELEMETRY, TELEMETRY_KEY
+from heliograph.schemas import BRONZE_TELEMETRY, METRIC_COLUMNS, TELEMETRY_KEY
 from heliograph.sources import tables
 from heliograph.storage.tables import create_if_absent, materialize, merge_into, overwrite_table, read_table
 
@@ -171,7 +171,10 @@ def hourly_weather_production(spark: SparkSession, source_dir: str) -> DataFrame
     sites = tables.sites(spark, source_dir).select("site_id", "latitude", "longitude")
     hourly = TM.hourly_production(_telemetry_bronze(spark, source_dir)).join(sites, "site_id", "inner")
     silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
-    weather = silver.select(F.col("timestamp_utc").alias("hour_utc"), "latitude", "longitude", *[c for c in silver.columns if c.endswith(("_s", "_wm2", "_pct"))])
+    # Only silver rows at some site's coordinates can match; the semi join against
+    # the site list (planned by its size) drops the rest before the large join.
+    at_sites = silver.join(sites.select("latitude", "longitude").distinct(), ["latitude", "longitude"], "left_semi")
+    weather = at_sites.select(F.col("timestamp_utc").alias("hour_utc"), "latitude", "longitude", *METRIC_COLUMNS)
     joined = hourly.join(weather, ["hour_utc", "latitude", "longitude"], "inner")
     return joined.select(
         "site_id", "hour_utc", "energy_kwh", "sunshine_duration_s", "shortwave_radiation_wm2", "direct_radiation_wm2", "cloud_cover_pct"

@@ -79,7 +79,9 @@ def ingest_payload_stream(run: Run, settings: StreamSettings, refresh_gold: bool
     def apply(batch: DataFrame, epoch_id: int) -> None:
         report = ingest_payloads(run, batch, write_time=epoch_time(run, epoch_id), tag=f"epoch_{epoch_id}")
         if refresh_gold and report.touched_dates:
-            refresh(run, run_checks=False)
+            # Silver is a view; the fact is refreshed incrementally. The dimensions
+            # are full rebuilds, left to the scheduled refresh.
+            refresh(run, models=["fct_meteo_hourly"], run_checks=False)
 
     _run_stream(run.spark, WEATHER_PAYLOADS, settings, apply)
 
