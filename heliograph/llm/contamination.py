@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.llm.graph import Scratch
+from heliograph.llm.graph import Scratch, bound
 from heliograph.sources.tables import table_path
 
 WINDOW = 10
@@ -28,14 +28,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
     """Distinct windows (``phrase``, an array of words) and the items (``item_ids``) that hold them."""
-    windows = _with(words_of(F.col("text")), lambda w: F.when(F.size(w) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1))), lambda i: F.slice(w, i, size))))
+    windows = bound(words_of(F.col("text")), lambda w: F.when(F.size(w) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1))), lambda i: F.slice(w, i, size))))
     held = items.select(F.col("item_id").cast("string").alias("item_id"), F.explode(windows).alias("phrase"))
     return held.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids")).withColumn("window_id", F.monotonically_increasing_id())
 
@@ -104,7 +99,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, near: i
         )
         return F.struct(F.size(words).cast("long").alias("n_words"), true.alias("true"))
 
-    read = docs.join(met, "doc_id", "left").select("doc_id", "found", _with(words_of(F.col("text")), marked).alias("m"))
+    read = docs.join(met, "doc_id", "left").select("doc_id", "found", bound(words_of(F.col("text")), marked).alias("m"))
     covered = F.array_distinct(F.flatten(F.transform("m.true", lambda f: F.flatten(F.transform(f["starts"], lambda s: F.sequence(s, s + f["size"] - 1))))))
     held = F.array_sort(F.array_distinct(F.flatten("m.true.item_ids")))
     near_items = F.coalesce(F.size(F.array_distinct(F.flatten("found.item_ids"))), F.lit(0))

@@ -1,12 +1,12 @@
-"""Connected components, tiled comparison of large groups, and intermediate tables."""
+"""Shared parts: connected components, tiled comparison of large groups, intermediate tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.config import new_run_root
@@ -106,17 +106,17 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric boolean matrix, the first row of its component."""
-    n = len(linked)
-    root = np.full(n, -1)
-    for i in range(n):
-        if root[i] >= 0:
-            continue
-        root[i] = i
-        frontier = np.array([i])
-        while len(frontier):
-            reached = linked[frontier].any(axis=0) & (root < 0)
-            frontier = np.flatnonzero(reached)
-            root[frontier] = i
-    return root
+def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of rows ``a[i]`` and ``b[i]`` in place; a group's root is its smallest row."""
+    while len(a):
+        a, b = parent[a], parent[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent[parent] != parent).any():
+            parent[:] = parent[parent]
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

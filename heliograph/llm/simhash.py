@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.llm.graph import Scratch, components, roots, runs, tiled
+from heliograph.llm.graph import Scratch, components, merge, runs, tiled
 from heliograph.sources.tables import table_path
 
 BITS = 64
@@ -88,10 +88,10 @@ def fingerprint_links(classes: DataFrame, radius: int) -> DataFrame:
                 continue
             node = tile["node"].to_numpy()
             prints = tile["fingerprint"].to_numpy().view(np.uint64)
-            linked = np.empty((len(node), len(node)), dtype=bool)
+            root = np.arange(len(node))
             for i in range(0, len(node), 256):
-                linked[i : i + 256] = np.bitwise_count(prints[i : i + 256, None] ^ prints) <= radius
-            root = roots(linked)
+                a, b = np.nonzero(np.bitwise_count(prints[i : i + 256, None] ^ prints) <= radius)
+                merge(root, a + i, b)
             away = root != np.arange(len(node))
             if away.any():
                 yield pa.record_batch([pa.array(node[away]), pa.array(node[root[away]])], names=["src", "dst"])
