@@ -21,11 +21,16 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.root = new_run_root(spark, name)
+        self.spark, self.root = spark, new_run_root(spark, name)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{self.root}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Free the space of a table of this run that nothing reads any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components of undirected ``links`` (``src``, ``dst``, both long).
@@ -78,7 +83,9 @@ def tiled(df: DataFrame, group: Sequence[str], key: str, rows_per_tile: int) ->
         .drop("_size", "_cuts", "_other")
     )
     tile = [*group, "tile_a", "tile_b"]
-    return spread.repartition(*tile).sortWithinPartitions(*tile)
+    # A fixed number of tasks: tiles are small in bytes but long to compare.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread.repartition(tasks, *tile).sortWithinPartitions(*tile)
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

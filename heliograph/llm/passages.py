@@ -208,6 +208,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     key = ["doc_id", "text_key"]
     held = found.join(recurring, "anchor", "left_semi").groupBy(*key).agg(F.collect_set(F.struct("start", "n", "anchor")).alias("runs"))
     table = scratch.keep(described(docs.join(held, key, "left")), "described")
+    scratch.drop("anchors")
     parts = segments(table.where("runs IS NOT NULL"), window)
     passages = scratch.keep(parts.groupBy("anchor", "words_key").agg(F.first("words").alias("words"), F.min("doc_id").alias("first_doc")), "passages")
     earlier = scratch.keep(earlier_windows(passages, window), "earlier")
