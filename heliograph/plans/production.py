@@ -26,10 +26,16 @@ from heliograph.storage.tables import create_if_absent, materialize, merge_into,
 TELEMETRY_TABLE = "telemetry_raw"
 
 
-def load_telemetry(run: Run, telemetry: DataFrame) -> int:
-    """Merge telemetry into the bronze telemetry table; returns rows read."""
+def create_telemetry_bronze(run: Run) -> str:
+    """Create the bronze telemetry table unless it exists; returns its path."""
     path = run.path("bronze", TELEMETRY_TABLE)
     create_if_absent(run.spark, path, BRONZE_TELEMETRY, ["date_day"])
+    return path
+
+
+def load_telemetry(run: Run, telemetry: DataFrame) -> int:
+    """Merge telemetry into the bronze telemetry table; returns rows read."""
+    path = create_telemetry_bronze(run)
     merged = merge_into(run.spark, TM.telemetry_rows(telemetry), path, BRONZE_TELEMETRY, TELEMETRY_KEY, ["ingest_seq"])
     return merged.incoming_rows
 
@@ -62,7 +68,7 @@ def daily_inputs(spark: SparkSession, source_dir: str, name: str) -> Inputs:
     """
     run = Run.fresh(spark, name)
     sites = tables.sites(spark, source_dir)
-    daily = TM.daily_production(TM.telemetry_bronze(tables.telemetry(spark, source_dir)))
+    daily = TM.daily_production(_energy(spark, source_dir))
     silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
     weather = FC.daily_weather(silver, sites)
     return Inputs(
@@ -72,20 +78,24 @@ def daily_inputs(spark: SparkSession, source_dir: str, name: str) -> Inputs:
     )
 
 
+def _energy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TM.latest_energy(tables.telemetry(spark, source_dir))
+
+
 def _telemetry_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return TM.telemetry_bronze(tables.telemetry(spark, source_dir))
 
 
 def daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TM.daily_production(_telemetry_bronze(spark, source_dir))
+    return TM.daily_production(_energy(spark, source_dir))
 
 
 def hourly_production(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TM.hourly_production(_telemetry_bronze(spark, source_dir))
+    return TM.hourly_production(_energy(spark, source_dir))
 
 
 def telemetry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TM.telemetry_gaps(_telemetry_bronze(spark, source_dir))
+    return TM.telemetry_gaps(_energy(spark, source_dir))
 
 
 def telemetry_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +179,7 @@ def hourly_weather_production(spark: SparkSession, source_dir: str) -> DataFrame
     """Each site's hourly production beside the hourly weather at its coordinates."""
     run = Run.fresh(spark, "hourly_weather_production")
     sites = tables.sites(spark, source_dir).select("site_id", "latitude", "longitude")
-    hourly = TM.hourly_production(_telemetry_bronze(spark, source_dir)).join(sites, "site_id", "inner")
+    hourly = TM.hourly_production(_energy(spark, source_dir)).join(sites, "site_id", "inner")
     silver = pivot(bronze_plan(run, tables.weather_readings(spark, source_dir), SILVER_INPUT))
     # Only silver rows at some site's coordinates can match; the semi join against
     # the site list (planned by its size) drops the rest before the large join.

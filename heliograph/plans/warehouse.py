@@ -10,6 +10,7 @@ failure is reported (and raised on request) but does not undo the publish.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -42,7 +43,7 @@ from heliograph.quality.checks import (
 )
 from heliograph.schemas import DIM_LOCATION, DIM_TIME, FCT_METEO_HOURLY_STORED
 from heliograph.sources import tables
-from heliograph.storage.tables import overwrite_table, read_table, table_exists, touched_values, write_partitioned
+from heliograph.storage.tables import materialize, overwrite_table, read_table, table_exists, touched_values, write_partitioned
 
 MODELS = ("stg_meteo_hourly", "dim_location", "dim_time", "fct_meteo_hourly")
 SILVER_DATABASE = "silver"
@@ -84,7 +85,8 @@ def write_fact_full(run: Run, silver: DataFrame) -> None:
 
 def write_fact_slice(run: Run, slice_fact: DataFrame) -> list:
     """Replace fact rows whose key is in ``slice_fact``, rewriting only touched dates."""
-    slice_stored = fact_for_storage(slice_fact)
+    # Written once: its dates, its row counts and the merge all read it.
+    slice_stored = materialize(fact_for_storage(slice_fact), run.scratch("fact_slice"))
     touched = touched_values(slice_stored, "date_day")
     if not touched:
         return []
@@ -94,9 +96,21 @@ def write_fact_slice(run: Run, slice_fact: DataFrame) -> list:
     return touched
 
 
-def load_fact_incremental(run: Run, silver: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> list:
-    """Incremental refresh with one cutoff read from the target before writing."""
+def recent_silver(run: Run, cutoff: dt.datetime | None) -> DataFrame:
+    """Silver over the stored bronze dates that can hold rows past ``cutoff``; older ones are never opened."""
+    bronze = run.spark.read.parquet(run.bronze_path)
+    # A day of slack covers any session time zone; the exact cutoff is applied to the hours.
+    first_day = cutoff.date() - dt.timedelta(days=1) if cutoff else dt.date.max
+    return pivot(bronze.where(F.col("date_day") >= F.lit(first_day)))
+
+
+def load_fact_incremental(run: Run, silver: DataFrame | None = None, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> list:
+    """Incremental refresh with one cutoff read from the target before writing.
+
+    Reads the stored bronze table past the cutoff unless ``silver`` is given.
+    """
     cutoff = read_cutoff(read_fact(run), lookback_hours)
+    silver = recent_silver(run, cutoff) if silver is None else silver
     return write_fact_slice(run, fct_meteo_hourly(lookback_filter(silver, cutoff)))
 
 
@@ -126,7 +140,12 @@ def refresh(
     """Build silver and gold from the stored bronze table, then run the checks."""
     selected = tuple(m for m in MODELS if models is None or m in set(models))
     view = publish_silver_view(run)
-    silver = run.spark.table(view).persist()
+    silver = run.spark.table(view)
+    full = "fct_meteo_hourly" in selected and (full_refresh or not table_exists(run.spark, run.fact_path))
+    # Only the dimensions, a full load and the checks read all of silver.
+    whole = full or run_checks or bool({"dim_location", "dim_time"} & set(selected))
+    if whole:
+        silver = silver.persist()
     try:
         if "dim_location" in selected:
             overwrite_table(dim_location(silver), run.path(GOLD, "dim_location"))
@@ -134,11 +153,11 @@ def refresh(
             overwrite_table(dim_time(silver), run.path(GOLD, "dim_time"))
         mode = "skipped"
         if "fct_meteo_hourly" in selected:
-            if full_refresh or not table_exists(run.spark, run.fact_path):
+            if full:
                 write_fact_full(run, silver)
                 mode = "full"
             else:
-                load_fact_incremental(run, silver, lookback_hours)
+                load_fact_incremental(run, lookback_hours=lookback_hours)
                 mode = "incremental"
         report_path = run.audit_path("dq_report")
         if not run_checks:
@@ -149,7 +168,8 @@ def refresh(
         checked = Models(silver, published.dim_location, published.dim_time, published.fct_meteo_hourly)
         overwrite_table(suite_of(checked).coalesce(1), report_path)
     finally:
-        silver.unpersist()
+        if whole:
+            silver.unpersist()
     passed = run.spark.read.parquet(report_path).where(~F.col("passed")).count() == 0
     if raise_on_failure and not passed:
         raise QualityCheckFailed(f"data-quality checks failed; see {report_path}")
@@ -265,7 +285,7 @@ def stale_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _models(spark: SparkSession, source_dir: str, name: str) -> Models:
     run = _loaded(spark, source_dir, name)
-    refresh(run)
+    refresh(run, run_checks=False)
     return published_models(run, f"{SILVER_DATABASE}.stg_meteo_hourly")
 
 

@@ -20,7 +20,7 @@ from heliograph.functions.calendar import (
     season_of_month,
     utc_date,
 )
-from heliograph.operators.dedup import latest_per_key
+from heliograph.operators.dedup import latest_per_key, latest_values
 from heliograph.schemas import BRONZE_TELEMETRY, TELEMETRY_KEY
 
 INTERVAL_SECONDS = 900
@@ -39,6 +39,11 @@ def telemetry_bronze(telemetry: DataFrame) -> DataFrame:
     return latest_per_key(telemetry_rows(telemetry), TELEMETRY_KEY, ["ingest_seq"])
 
 
+def latest_energy(telemetry: DataFrame) -> DataFrame:
+    """The latest energy value per meter and interval, reading no other measure."""
+    return latest_values(telemetry, TELEMETRY_KEY, "ingest_seq", ["energy_kwh"])
+
+
 def daily_production(bronze: DataFrame) -> DataFrame:
     """Energy per site and UTC date: (site_id, date_day, actual_kwh, intervals).
 

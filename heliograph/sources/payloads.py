@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from heliograph.functions.calendar import utc_date
 from heliograph.functions.timeparse import parse_local_timestamp, parse_timestamp_utc
 
-# The body is decoded with this fixed schema. Arrays are kept as text and cast
-# later, because the `time` array would otherwise turn a numeric map NULL.
-BODY_SCHEMA = (
-    "hourly map<string,array<string>>, hourly_units map<string,string>, "
-    "utc_offset_seconds bigint, _corrupt_record string"
-)
+# The body is decoded with this fixed schema. Series are kept as text and parsed one by
+# one, so that a section or a series of another type is missing and spoils nothing else.
+BODY_SCHEMA = "hourly map<string,string>, hourly_units map<string,string>, utc_offset_seconds string"
 
 UNKNOWN_UNIT = "unknown"
 
@@ -34,22 +31,33 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def is_json_object(body: Column) -> Column:
+    """True when a text is exactly one well-formed JSON object.
+
+    Wrapped in brackets it must be an array with one element: a lenient parser would
+    take an object followed by other text for the object alone, and no text for nothing.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    return F.coalesce(single & F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
+
+
 def decode(payloads: DataFrame) -> DataFrame:
     """Add ``is_valid``, ``hourly``, ``hourly_units`` and ``utc_offset_seconds``.
 
-    ``is_valid`` is true when the body is one well-formed JSON object of the
-    expected shape. For valid bodies a missing section becomes an empty map; for
-    invalid ones both maps are NULL.
+    ``is_valid`` is true when the body is one well-formed JSON object. For valid bodies a
+    missing section, or one that is not an object, becomes an empty map, and a series that
+    is not an array is NULL; for invalid bodies both maps are NULL.
     """
-    parsed = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    series = F.transform_values(F.col("_p.hourly"), lambda k, v: F.when(v.startswith("["), F.from_json(v, "array<string>")))
     empty_series = F.create_map().cast("map<string,array<string>>")
     empty_units = F.create_map().cast("map<string,string>")
     return (
-        payloads.withColumn("_p", parsed)
-        .withColumn("is_valid", F.col("body").isNotNull() & F.col("_p._corrupt_record").isNull())
-        .withColumn("hourly", F.when(F.col("is_valid"), F.coalesce(F.col("_p.hourly"), empty_series)))
+        payloads.withColumn("_p", F.from_json("body", BODY_SCHEMA))
+        .withColumn("is_valid", is_json_object(F.col("body")))
+        .withColumn("hourly", F.when(F.col("is_valid"), F.coalesce(series, empty_series)))
         .withColumn("hourly_units", F.when(F.col("is_valid"), F.coalesce(F.col("_p.hourly_units"), empty_units)))
-        .withColumn("utc_offset_seconds", F.col("_p.utc_offset_seconds"))
+        .withColumn("utc_offset_seconds", F.col("_p.utc_offset_seconds").try_cast("double").cast("bigint"))
         .drop("_p")
     )
 
@@ -64,7 +72,7 @@ def _unit_of(units: Column, variable: Column) -> Column:
 
 
 def _rows_of(entry: Column, times: Column) -> Column:
-    return F.least(F.size(times), F.size(entry["value"]))
+    return F.when(entry["value"].isNull(), 0).otherwise(F.least(F.size(times), F.size(entry["value"])))
 
 
 def annotate(decoded: DataFrame, local_times: bool = False) -> DataFrame:
@@ -115,7 +123,7 @@ def explode_rows(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "payload_id", "latitude", "longitude", "hourly_units", "_times", *keep,
         F.explode(_series(F.col("hourly"))).alias("_e"),
     )
-    n = F.least(F.size("_times"), F.size("_e.value"))
+    n = _rows_of(F.col("_e"), F.col("_times"))
     return per_var.select(
         "payload_id",
         F.col("_e.key").alias("variable_name"),

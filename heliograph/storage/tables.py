@@ -133,7 +133,7 @@ def file_buckets(counts: dict, rows_per_file: int) -> dict:
     return {k: max(1, -(-int(n) // rows_per_file)) for k, n in counts.items()}
 
 
-def laid_out(df: DataFrame, partition_col: str, keys: Sequence[str], buckets: dict, max_tasks: int | None = None) -> DataFrame:
+def laid_out(df: DataFrame, partition_col: str, keys: Sequence[str], buckets: dict) -> DataFrame:
     """Hash-partition ``df`` by (partition value, key salt) before a partitioned write.
 
     Each partition value is spread over its number of file buckets by a hash of the
@@ -141,9 +141,9 @@ def laid_out(df: DataFrame, partition_col: str, keys: Sequence[str], buckets: di
     salt is a function of the key (with ``-0.0`` hashed as ``0.0``, as grouping
     treats them), so rows of one key stay together.
     """
-    spark = df.sparkSession
-    total = max(1, sum(buckets.values()))
-    tasks = min(total, max_tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A task per file once there are more files than the session's shuffle partitions.
+    files, usual = sum(buckets.values()), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = files if files > usual and max(buckets.values()) > 1 else min(files, usual)
     mapping = F.create_map(*[x for k, v in sorted(buckets.items()) for x in (F.lit(k), F.lit(v))])
     n = F.coalesce(F.element_at(mapping, F.col(partition_col)), F.lit(1))
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -214,9 +214,11 @@ def merge_into(
 def write_partitioned(
     df: DataFrame, path: str, partition_col: str, keys: Sequence[str], rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     dynamic: bool = False,
-) -> None:
+) -> set:
     """Write ``df`` partitioned by ``partition_col`` with a size-aware file layout.
 
+    Returns the partition values written.
+
     ``dynamic`` replaces only the partitions present; otherwise the whole table is
     replaced. ``df`` is evaluated twice (counts, then rows), so pass a stored or
     persisted frame.
@@ -227,3 +229,4 @@ def write_partitioned(
         replace_partitions(out, path, [partition_col])
     else:
         overwrite_table(out, path, [partition_col])
+    return set(buckets)

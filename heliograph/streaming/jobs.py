@@ -24,7 +24,7 @@ from heliograph.models.bronze import bronze_from_readings, with_date
 from heliograph.operators.constraints import constraint_violations, rejected_batches
 from heliograph.plans.common import Run
 from heliograph.plans.payloads import ingest_payloads, read_payload_bronze
-from heliograph.plans.production import load_telemetry, read_telemetry_bronze
+from heliograph.plans.production import create_telemetry_bronze, load_telemetry, read_telemetry_bronze
 from heliograph.plans.warehouse import publish_silver_view, refresh
 from heliograph.production.telemetry import daily_production
 from heliograph.schemas import BRONZE_PAYLOAD_ROWS, BRONZE_READINGS, TELEMETRY, WEATHER_PAYLOADS, WEATHER_READINGS
@@ -96,6 +96,7 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_telemetry_stream(run: Run, settings: StreamSettings, on_touched: Callable[[list], None] | None = None) -> None:
     """Keep the bronze telemetry table current, merging each micro-batch by ingest_seq."""
+    create_telemetry_bronze(run)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         touched = load_telemetry_dates(run, batch)
@@ -124,6 +125,7 @@ def stream_telemetry_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_production_stream(run: Run, settings: StreamSettings) -> str:
     """Keep gold daily production current, recomputing only the touched days."""
     path = run.path(GOLD, "daily_production")
+    create_if_absent(run.spark, path, "site_id bigint, date_day date, actual_kwh double, intervals bigint", ["date_day"])
 
     def recompute(dates: list) -> None:
         bronze = read_telemetry_bronze(run).where(F.col("date_day").isin(dates))
@@ -188,9 +190,9 @@ def silver_readings_stream(run: Run, settings: StreamSettings) -> str:
         rejected = spark.read.schema(rejected_batches_schema()).parquet(rejected_log).distinct()
         landed = spark.read.schema(landed_schema).parquet(landing).where(F.col("date_day").isin(dates)).drop("epoch")
         rebuilt = bronze_from_readings(landed.drop("date_day"), rejected)
-        write_partitioned(rebuilt, run.bronze_path, "date_day", ["timestamp_utc", "latitude", "longitude", "variable_name"], dynamic=True)
-        kept = {r[0] for r in spark.read.schema(BRONZE_READINGS).parquet(run.bronze_path).where(F.col("date_day").isin(dates)).select("date_day").distinct().collect()}
-        emptied = [d for d in dates if d not in kept]
+        written = write_partitioned(rebuilt, run.bronze_path, "date_day", ["timestamp_utc", "latitude", "longitude", "variable_name"], dynamic=True)
+        # A date without accepted rows is not in the rewrite, so its stored rows have to go.
+        emptied = [d for d in dates if d not in written]
         if emptied:
             empty_dates(run, emptied)
 

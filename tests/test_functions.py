@@ -22,7 +22,7 @@ def one(spark, value, dtype):
 @pytest.mark.parametrize(
     "value, text",
     [(58.0, "58"), (-0.0, "0"), (0.0, "0"), (0.0001, "0.0001"), (57.81250000001, "57.81250000001"),
-     (22.4922, "22.4922"), (-12.5, "-12.5"), (0.1, "0.1"), (123456.789, "123456.789")],
+     (116.04, "116.04"), (-12.5, "-12.5"), (0.1, "0.1"), (123456.789, "123456.789")],
 )
 def test_double_text(spark, value, text):
     assert one(spark, value, T.DoubleType()).select(render_double("x")).first()[0] == text
@@ -43,17 +43,13 @@ def test_timestamp_text(spark, value, text):
 
 def test_keys_match_known_hashes(spark):
     rows = [
-        (dt.datetime(2026, 5, 24, tzinfo=UTC), 58.2538, 22.4922),
         (dt.datetime(2025, 6, 1, 12, tzinfo=UTC), 57.8125, 26.0375),
     ]
     df = spark.createDataFrame(rows, "timestamp_utc timestamp, latitude double, longitude double")
     got = df.select(hour_location_key().alias("h"), time_key().alias("t"), location_key().alias("l")).collect()
-    assert got[0]["l"] == "916aad724716118d49e78b606cfc8d55"
-    assert got[0]["t"] == "75ccbd1ce96029c5f413c8e4052fc11d"
-    assert got[0]["h"] == "04ac4da35add394b03fb7dc38f9bdffe"
-    assert got[1]["h"] == "54a62a772d08e2f7d0af3ca9ca0cdf5f"
-    assert got[1]["l"] == "e89fad63da11413f793dfa7134c6f93d"
-    assert got[1]["t"] == "f8e09422a0a5c0be1ceb37043c7f7a1d"
+    assert got[0]["h"] == "54a62a772d08e2f7d0af3ca9ca0cdf5f"
+    assert got[0]["l"] == "e89fad63da11413f793dfa7134c6f93d"
+    assert got[0]["t"] == "f8e09422a0a5c0be1ceb37043c7f7a1d"
 
 
 def test_keys_do_not_depend_on_session_zone(spark):

@@ -67,3 +67,22 @@ def test_schedule_replay_matches_the_literal_schedule(spark):
     fast = scheduled_fact(accepted_rows(readings, rejected_batch_ids(run, readings)))
     slow = replay_sequentially(Run.fresh(spark, "t_replay_days"), readings)
     assert spark_rows(fast) == spark_rows(slow)
+
+
+def test_rows_of_a_batch_rejected_later_are_withdrawn(spark, scratch_dir):
+    """A made-up batch whose good row comes first and alone on its date."""
+    at = lambda day: dt.datetime(2025, 6, day, 10, tzinfo=dt.timezone.utc)
+    rows = [(1, 9, at(4), 1.0, 2.0, "cloud_cover", 5.0, "%", at(8)), (2, 10, at(5), 1.0, 2.0, "cloud_cover", 6.0, "%", at(8)), (3, 10, at(6), 1.0, 2.0, "cloud_cover", 7.0, None, at(8))]
+    run, views = Run.fresh(spark, "t_withdrawn"), []
+    frame = spark.createDataFrame(rows, "ingest_seq long, batch_id long, timestamp_utc timestamp, latitude double, longitude double, variable_name string, value double, unit string, ingested_at timestamp").select(*WEATHER_READINGS.fieldNames())
+    for part in (frame.where("ingest_seq < 3"), frame.where("ingest_seq = 3")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/late")
+        view = S.silver_readings_stream(run, S.StreamSettings(f"{scratch_dir}/lat[e]", f"{scratch_dir}/late-checkpoint"))
+        views.append({r.timestamp_utc.day for r in spark.table(view).collect()})
+    assert views == [{4, 5}, {4}]
+
+
+def test_streams_of_empty_telemetry(spark, scratch_dir):
+    tables.telemetry(spark, str(data_root() / "sf0.001")).limit(0).write.parquet(f"{scratch_dir}/telemetry.parquet")
+    assert S.stream_telemetry_ingest(spark, scratch_dir).count() == 0
+    assert S.stream_daily_production(spark, scratch_dir).count() == 0
