@@ -91,7 +91,10 @@ class Encoder:
         if word.isascii():
             text = word.lower()
         else:
-            text = "".join(piece for piece, _ in self.to_bytes.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word)))
+            text = self.tokenizer.normalizer.normalize_str(word)
+            if not text.isalpha():  # some letters turn into a letter and a mark
+                return self._serialized(self._ids(word))
+            text = "".join(piece for piece, _ in self.to_bytes.pre_tokenize_str(text))
         return self._serialized([t.id for t in self.merges.tokenize(text)])
 
     def _encode_word(self, word: str) -> bytes:

@@ -168,7 +168,7 @@ def train(texts: list[str], labels: np.ndarray, share: float | None = None, seed
         owners.append(owner)
         shift += len(table)
     table, all_windows, owner = np.vstack(tables), np.vstack(windows), np.concatenate(owners)
-    all_windows[all_windows < 0] = len(table)
+    all_windows = np.where(all_windows < 0, len(table), all_windows).astype(np.int32)
     strength = np.append(table[:, 0] + table[:, 1], 0)
     worst = np.sort(strength[all_windows], axis=1)[:, -3:].sum(axis=1)
     for steps in (120, 80, 80):
@@ -186,7 +186,7 @@ def _logits(table: np.ndarray, windows: np.ndarray, params: Params) -> np.ndarra
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
-    """Scores from 0 to 1 of whole texts; NULL and blank texts are read as one empty window."""
+    """Scores from 0 to 1 of whole texts; 0 for NULL and blank texts, which say nothing."""
     if not len(texts):
         return np.empty(0)
     borders, numbers, words = _words(texts)
@@ -194,7 +194,7 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     windows, text = windows_of(borders, numbers, len(table))
     worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, text, _logits(table, windows, model.params))
-    return _sigmoid(worst)
+    return np.where(np.diff(borders) > 0, _sigmoid(worst), 0.0)
 
 
 def held_out() -> F.Column:
@@ -218,7 +218,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
     ``threshold`` on). Only texts and labels are learned from, and only texts are scored. NULL and
-    empty texts get a score too; repeated rows are scored alike; an empty table gives no
+    blank texts score 0; repeated rows are scored alike; an empty table gives no
     rows; without labels of both classes every text gets the same score.
     """
     model = train(*labelled_sample(docs, labels))
