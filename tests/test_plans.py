@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heliograph.models.silver import stg_meteo_hourly
 from heliograph.plans import payloads, warehouse
 from heliograph.plans.bronze import load_readings
+from heliograph.plans.warehouse import recent_silver
 from heliograph.plans.common import Run
 from heliograph.schemas import BRONZE_READINGS
 from heliograph.sources import tables
@@ -62,3 +63,11 @@ def test_pivot_over_stored_bronze_prunes_columns(spark):
     scan = [line for line in text.split("\n") if "FileScan" in line][0]
     assert "unit#" not in scan and "ingested_at#" not in scan
     assert "IsNotNull(value)" in text
+
+
+def test_incremental_refresh_opens_only_recent_dates(spark):
+    run = Run.fresh(spark, "t_plan_recent")
+    load_readings(run, tables.weather_readings(spark, str(data_root() / "sf0.001")))
+    text = recent_silver(run, dt.datetime(2025, 6, 3, 5))._jdf.queryExecution().executedPlan().toString()
+    filters = text[text.find("PartitionFilters"):].split("]")[0]
+    assert "date_day" in filters and "2025-06-02" in filters
