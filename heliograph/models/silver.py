@@ -32,29 +32,31 @@ def stg_meteo_hourly(bronze: DataFrame) -> DataFrame:
     return pivoted.select(hour_location_key().alias("meteo_hourly_key"), *STG_METEO_HOURLY.fieldNames()[1:])
 
 
-# The same model as SQL text over a stored bronze folder, for publishing as a
-# view that re-reads bronze on every query. {bronze} is the folder's path.
+# The same model as SQL text over stored bronze folders, for publishing as a view that
+# re-reads bronze on every query. {bronze} is the relation to pivot.
 SILVER_VIEW_SQL = """
-SELECT
-  md5(concat_ws('-',
-    {ts_text},
-    {lat_text},
-    {lon_text})) AS meteo_hourly_key,
-  timestamp_utc, latitude, longitude,
-  sunshine_duration_s, shortwave_radiation_wm2, direct_radiation_wm2, cloud_cover_pct
+SELECT md5(concat_ws('-', {ts_text}, {lat_text}, {lon_text})) AS meteo_hourly_key, *
 FROM (
-  SELECT
-    timestamp_utc, latitude, longitude,
-    max(CASE WHEN variable_name = 'sunshine_duration' THEN value END) AS sunshine_duration_s,
-    max(CASE WHEN variable_name = 'shortwave_radiation' THEN value END) AS shortwave_radiation_wm2,
-    max(CASE WHEN variable_name = 'direct_radiation' THEN value END) AS direct_radiation_wm2,
-    max(CASE WHEN variable_name = 'cloud_cover' THEN value END) AS cloud_cover_pct
-  FROM parquet.`{bronze}`
+  SELECT timestamp_utc, latitude, longitude, {metrics}
+  FROM {bronze}
   WHERE value IS NOT NULL
-  GROUP BY timestamp_utc, latitude, longitude
+  GROUP BY ALL
 )
 """
 
+# Where both feeds are stored, the value written later counts, even a NULL.
+BOTH_FEEDS_SQL = """(
+  SELECT date_day, timestamp_utc, latitude, longitude, variable_name, max_by(value, struct(written_at, source)) AS value
+  FROM (
+    SELECT date_day, timestamp_utc, latitude, longitude, variable_name, value, ingested_at AS written_at, 'readings' AS source
+    FROM parquet.`{readings}`
+    UNION ALL
+    SELECT date_day, timestamp_utc, latitude, longitude, variable_name, value, requested_at, 'payloads'
+    FROM parquet.`{payloads}`
+  )
+  GROUP BY ALL
+)"""
+
 _NULL_TEXT = f"'{NULL_FIELD_TEXT}'"
 
 _TS_TEXT = (
@@ -74,10 +76,15 @@ _DOUBLE_TEXT = (
 )
 
 
-def silver_view_sql(bronze_path: str) -> str:
-    """SQL text of the silver model reading the bronze folder at ``bronze_path``."""
+def silver_view_sql(readings_path: str | None, payloads_path: str | None = None) -> str:
+    """SQL text of the silver model over the stored bronze table of one feed, or of both."""
+    if readings_path and payloads_path:
+        bronze = BOTH_FEEDS_SQL.format(readings=readings_path, payloads=payloads_path)
+    else:
+        bronze = f"parquet.`{readings_path or payloads_path}`"
     return SILVER_VIEW_SQL.format(
-        bronze=bronze_path,
+        bronze=bronze,
+        metrics=", ".join(f"max(value) FILTER (WHERE variable_name = '{v}') AS {c}" for v, c in METRICS),
         ts_text=_TS_TEXT.format(c="timestamp_utc"),
         lat_text=_DOUBLE_TEXT.format(c="latitude"),
         lon_text=_DOUBLE_TEXT.format(c="longitude"),

@@ -187,9 +187,9 @@ def replay_batches(run: Run, readings: DataFrame, chunks: int = 4) -> int:
 
     Batches are applied in consecutive id ranges, each range as one merge. Because
     every merge keeps the larger ``ingest_seq`` per key, merging a range at once
-    gives exactly the table that merging its batches one by one would; a replay
-    interrupted after any range resumes from the next one. Returns the number of
-    batches applied (rejected batches are skipped).
+    gives exactly the table that merging its batches one by one would; an
+    interrupted replay is simply run again. Returns the number of batches applied
+    (rejected batches are skipped).
     """
     applied = 0
     for lo, hi in batch_ranges(readings, chunks):

@@ -35,6 +35,10 @@ class Run:
     def bronze_path(self) -> str:
         return self.path(BRONZE, "meteo_raw")
 
+    @property
+    def payload_bronze_path(self) -> str:
+        return self.path(BRONZE, "meteo_payloads")
+
     @property
     def fact_path(self) -> str:
         return self.path(GOLD, "fct_meteo_hourly")

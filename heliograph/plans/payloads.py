@@ -21,8 +21,6 @@ from heliograph.sources import payloads as P
 from heliograph.sources import tables
 from heliograph.storage.tables import create_if_absent, merge_into, overwrite_table, read_table
 
-PAYLOAD_BRONZE_TABLE = "meteo_raw"
-
 INGEST_COLUMNS = (
     "timestamp_utc", "latitude", "longitude", "variable_name", "value", "unit", "payload_id", "ingested_at",
 )
@@ -46,7 +44,7 @@ def ingest_payloads(
     row, so its write time stays that of the first write. Empty input writes
     nothing and reports 0.
     """
-    target = target or run.bronze_path
+    target = target or run.payload_bronze_path
     write_time = write_time or utc_now()
     # Decoded once and kept for the quarantine and the merge; recomputed from the
     # landed payloads if an executor holding part of it is lost.
@@ -68,7 +66,7 @@ def ingest_payloads(
 
 
 def read_payload_bronze(run: Run) -> DataFrame:
-    return read_table(run.spark, run.bronze_path, BRONZE_PAYLOAD_ROWS).select(*INGEST_COLUMNS)
+    return read_table(run.spark, run.payload_bronze_path, BRONZE_PAYLOAD_ROWS).select(*INGEST_COLUMNS)
 
 
 def ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

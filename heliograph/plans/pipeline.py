@@ -34,7 +34,7 @@ def daily_pipeline(run: Run, readings: DataFrame, telemetry: DataFrame, sites: D
     loaded = load_readings(run, readings, tag="daily_readings")
     telemetry_rows = load_telemetry(run, telemetry)
     result = refresh(run, raise_on_failure=True)
-    silver = run.spark.table("silver.stg_meteo_hourly")
+    silver = run.spark.table(result.view)
     daily = materialize(TM.daily_production(read_telemetry_bronze(run)), run.scratch("pipeline_daily_production"))
     weather = materialize(FC.daily_weather(silver, sites), run.scratch("pipeline_daily_weather"))
     forecast_path = run_forecast(run, Inputs(daily, weather, sites), checks_passed=result.passed)

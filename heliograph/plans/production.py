@@ -141,6 +141,12 @@ def forecast_mae(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.forecast_mae(_errors(daily_inputs(spark, source_dir, "forecast_mae")))
 
 
+def forecast_site_sharing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast scores per location, where several sites may share the weather."""
+    i = daily_inputs(spark, source_dir, "forecast_site_sharing")
+    return FC.forecast_by_location(_errors(i), i.sites)
+
+
 def worst_forecast_sites(spark: SparkSession, source_dir: str) -> DataFrame:
     i = daily_inputs(spark, source_dir, "worst_forecast_sites")
     return FC.worst_forecast_sites(FC.forecast_mae(_errors(i)), i.sites)

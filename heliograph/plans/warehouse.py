@@ -31,6 +31,7 @@ from heliograph.models.incremental import (
 from heliograph.models.silver import bronze_scan_non_null as scan_non_null, silver_view_sql, stg_meteo_hourly as pivot
 from heliograph.plans.bronze import load_readings, read_bronze, split_by_median
 from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan
+from heliograph.plans.feeds import stored_bronze
 from heliograph.quality.checks import (
     Models,
     QualityCheckFailed,
@@ -57,19 +58,22 @@ class RefreshResult:
     fact_mode: str
     report_path: str
     passed: bool
+    view: str
 
 
 def publish_silver_view(run: Run, database: str = SILVER_DATABASE) -> str:
     """Register ``{database}.stg_meteo_hourly`` as a view over the stored bronze folder.
 
     The view holds SQL text, so every query re-reads the bronze folder and sees
-    later writes without republishing. Returns the qualified view name.
+    later writes without republishing. It covers the feeds stored by now: the
+    collectors' readings, landed payloads, or both. Returns the qualified view name.
     """
     spark = run.spark
     location = run.path(SILVER, "catalog")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     name = f"{database}.stg_meteo_hourly"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {silver_view_sql(run.bronze_path)}")
+    feeds = [p if table_exists(spark, p) else None for p in (run.bronze_path, run.payload_bronze_path)]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {silver_view_sql(*feeds)}")
     return name
 
 
@@ -98,10 +102,9 @@ def write_fact_slice(run: Run, slice_fact: DataFrame) -> list:
 
 def recent_silver(run: Run, cutoff: dt.datetime | None) -> DataFrame:
     """Silver over the stored bronze dates that can hold rows past ``cutoff``; older ones are never opened."""
-    bronze = run.spark.read.parquet(run.bronze_path)
     # A day of slack covers any session time zone; the exact cutoff is applied to the hours.
     first_day = cutoff.date() - dt.timedelta(days=1) if cutoff else dt.date.max
-    return pivot(bronze.where(F.col("date_day") >= F.lit(first_day)))
+    return pivot(stored_bronze(run, F.col("date_day") >= F.lit(first_day)))
 
 
 def load_fact_incremental(run: Run, silver: DataFrame | None = None, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> list:
@@ -136,10 +139,14 @@ def refresh(
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS,
     raise_on_failure: bool = False,
     run_checks: bool = True,
+    database: str = SILVER_DATABASE,
 ) -> RefreshResult:
-    """Build silver and gold from the stored bronze table, then run the checks."""
+    """Build silver and gold from the stored bronze tables, then run the checks.
+
+    Warehouses that share a catalog need a ``database`` each for their silver view.
+    """
     selected = tuple(m for m in MODELS if models is None or m in set(models))
-    view = publish_silver_view(run)
+    view = publish_silver_view(run, database)
     silver = run.spark.table(view)
     full = "fct_meteo_hourly" in selected and (full_refresh or not table_exists(run.spark, run.fact_path))
     # Only the dimensions, a full load and the checks read all of silver.
@@ -161,7 +168,7 @@ def refresh(
                 mode = "incremental"
         report_path = run.audit_path("dq_report")
         if not run_checks:
-            return RefreshResult(selected, mode, report_path, True)
+            return RefreshResult(selected, mode, report_path, True, view)
         # The view is read once, before any other write, so the persisted frame is
         # exactly what it returns; checking it spares a second pivot of bronze.
         published = published_models(run, view)
@@ -173,7 +180,7 @@ def refresh(
     passed = run.spark.read.parquet(report_path).where(~F.col("passed")).count() == 0
     if raise_on_failure and not passed:
         raise QualityCheckFailed(f"data-quality checks failed; see {report_path}")
-    return RefreshResult(selected, mode, report_path, passed)
+    return RefreshResult(selected, mode, report_path, passed, view)
 
 
 def _loaded(spark: SparkSession, source_dir: str, name: str) -> Run:
@@ -285,8 +292,7 @@ def stale_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _models(spark: SparkSession, source_dir: str, name: str) -> Models:
     run = _loaded(spark, source_dir, name)
-    refresh(run, run_checks=False)
-    return published_models(run, f"{SILVER_DATABASE}.stg_meteo_hourly")
+    return published_models(run, refresh(run, run_checks=False).view)
 
 
 def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:

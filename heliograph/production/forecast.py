@@ -34,12 +34,13 @@ def daily_weather(silver: DataFrame, sites: DataFrame) -> DataFrame:
     Coordinates match exactly as doubles (``-0.0`` equals ``0.0``); sites sharing
     coordinates share weather. ``hours`` counts the matching rows.
     """
-    places = sites.select("site_id", "latitude", "longitude")
-    rows = silver.join(places, ["latitude", "longitude"], "inner")
-    return rows.groupBy("site_id", utc_date("timestamp_utc").alias("date_day")).agg(
+    # One row per place and day before the join, so a place with many hours is no hot key.
+    days = silver.groupBy("latitude", "longitude", utc_date("timestamp_utc").alias("date_day")).agg(
         *[F.avg(c).alias(c) for c in METRIC_COLUMNS],
         F.count(F.lit(1)).alias("hours"),
     )
+    places = sites.select("site_id", "latitude", "longitude")
+    return days.join(places, ["latitude", "longitude"]).select("site_id", "date_day", *METRIC_COLUMNS, "hours")
 
 
 def _training_frame(window_days: int):
@@ -201,3 +202,18 @@ def site_data_coverage(sites: DataFrame, daily: DataFrame, daily_weather_df: Dat
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("production_days", "weather_days", "both_days")],
         "first_day", "last_day",
     )
+
+
+def forecast_by_location(errors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Score the forecast per location, summing the sites that share its coordinates.
+
+    Opposite errors of neighbours cancel in ``mae_kwh`` but not in ``separate_mae_kwh``.
+    """
+    place = ["latitude", "longitude"]
+    days = errors.join(sites.select("site_id", *place), "site_id").groupBy(*place, "date_day").agg(
+        F.abs(F.sum("actual_kwh") - F.sum("forecast_kwh")).alias("together"), F.sum(F.abs("error_kwh")).alias("separate")
+    )
+    scores = days.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("together").alias("mae_kwh"), F.avg("separate").alias("separate_mae_kwh")
+    )
+    return sites.groupBy(*place).agg(F.count(F.lit(1)).alias("sites")).join(scores, place)

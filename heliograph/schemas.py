@@ -73,11 +73,20 @@ TELEMETRY = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+WEATHER_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 RAW_TABLES: dict[str, T.StructType] = {
     "sites": SITES,
     "weather_payloads": WEATHER_PAYLOADS,
     "weather_readings": WEATHER_READINGS,
     "telemetry": TELEMETRY,
+    "weather_replies": WEATHER_REPLIES,
 }
 
 # Bronze weather table fed by collector readings; date_day is the partition column.
@@ -94,7 +103,8 @@ BRONZE_READINGS = T.StructType([
     T.StructField("date_day", T.DateType()),
 ])
 
-# Bronze weather table fed by landed API payloads; the payload id orders writes.
+# Bronze weather table fed by landed API payloads; the payload id orders writes. It is kept
+# apart from the collectors' table, since the two write orders cannot be compared.
 BRONZE_PAYLOAD_ROWS = T.StructType([
     T.StructField("timestamp_utc", T.TimestampType()),
     T.StructField("latitude", T.DoubleType()),
@@ -103,10 +113,25 @@ BRONZE_PAYLOAD_ROWS = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("unit", T.StringType()),
     T.StructField("payload_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
     T.StructField("ingested_at", T.TimestampType()),
     T.StructField("date_day", T.DateType()),
 ])
 
+# Bronze weather table fed by the collection job; the latest run wins, then the largest site.
+BRONZE_COLLECTED = T.StructType([
+    T.StructField("timestamp_utc", T.TimestampType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("variable_name", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("date_day", T.DateType()),
+])
+
 BRONZE_TELEMETRY = T.StructType([
     T.StructField("site_id", T.LongType()),
     T.StructField("meter_id", T.LongType()),

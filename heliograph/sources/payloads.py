@@ -184,20 +184,27 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     return annotated.where(F.col("reason").isNotNull()).select("payload_id", "site_id", "requested_at", "reason")
 
 
-def payload_bronze_rows(payloads: DataFrame, ingested_at: Column, local_times: bool = False) -> DataFrame:
-    """Bronze candidate rows of all payloads that pass every check.
+def bronze_rows_of(annotated: DataFrame, ingested_at: Column) -> DataFrame:
+    """Bronze candidate rows of annotated payloads that pass every check.
 
     Repeated payload rows are not removed here: they produce identical rows, which
     the last-write-wins merge collapses, so no extra shuffle of bodies is needed.
     """
-    return bronze_rows_of(annotate(decode(payloads), local_times=local_times), ingested_at)
-
-
-def bronze_rows_of(annotated: DataFrame, ingested_at: Column) -> DataFrame:
-    """Bronze candidate rows of annotated payloads that pass every check."""
-    rows = explode_rows(annotated.where(F.col("reason").isNull()))
+    rows = explode_rows(annotated.where(F.col("reason").isNull()), keep=("requested_at",))
     return rows.select(
-        "timestamp_utc", "latitude", "longitude", "variable_name", "value", "unit", "payload_id",
+        "timestamp_utc", "latitude", "longitude", "variable_name", "value", "unit", "payload_id", "requested_at",
         ingested_at.alias("ingested_at"),
         utc_date("timestamp_utc").alias("date_day"),
     )
+
+
+def has_odd_members(body: Column) -> Column:
+    """True when ``hourly`` holds a member that is no array, or a value that is neither number nor null.
+
+    The type of each series is judged as written, so a number in quotes is a text.
+    """
+    members = F.try_variant_get(F.try_parse_json(body), "$.hourly", "map<string,variant>")
+    types = F.map_entries(F.transform_values(members, lambda k, v: F.coalesce(F.schema_of_variant(v), F.lit("VOID"))))
+    numbers = r"^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
+    odd = F.exists(types, lambda e: F.when(e["key"] == "time", ~e["value"].startswith("ARRAY<")).otherwise(~e["value"].rlike(numbers)))
+    return F.coalesce(odd, F.lit(False))

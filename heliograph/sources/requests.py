@@ -11,19 +11,19 @@ retried task never makes the parsed data depend on a second request.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliograph.schemas import METRIC_VARIABLES
 
 DEFAULT_HOURS = 24
+MAX_TRIES = 3
 DEFAULT_TIMEZONE = "UTC"
 # The hourly variables every request asks for, comma-joined in this order.
 HOURLY_VARIABLES = ",".join(METRIC_VARIABLES)
@@ -80,29 +80,31 @@ def request_params(row: dict) -> dict:
     }
 
 
-def fetch_weather(plan: DataFrame, client: Client, requested_at: dt.datetime, parallelism: int | None = None) -> DataFrame:
+def fetch_weather(
+    plan: DataFrame, client: Client, requested_at: dt.datetime | Column, parallelism: int | None = None, tries: int = 1
+) -> DataFrame:
     """Fetch one payload per planned request on the executors.
 
+    ``requested_at`` is one time, or a column of the plan. A request is sent up to
+    ``tries`` times until it is answered with status 200; the last answer is returned.
     ``parallelism`` caps how many tasks (and so concurrent requests) run.
     """
     parts = parallelism or plan.sparkSession.sparkContext.defaultParallelism
-    stamp = pd.Timestamp(requested_at)
+    stamped = plan.withColumn("requested_at", requested_at if isinstance(requested_at, Column) else F.lit(requested_at))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                status, body = client(request_params(rec))
+                for _ in range(tries):
+                    status, body = client(request_params(rec))
+                    if status == 200:
+                        break
                 rows.append({
-                    "site_id": rec["site_id"], "requested_at": stamp, "latitude": rec["latitude"],
+                    "site_id": rec["site_id"], "requested_at": rec["requested_at"], "latitude": rec["latitude"],
                     "longitude": rec["longitude"], "timezone": rec["timezone"], "past_hours": rec["past_hours"],
                     "forecast_hours": rec["forecast_hours"], "http_status": status, "body": body,
                 })
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
 
-    return plan.repartition(parts, "site_id").mapInPandas(fetch, FETCH_SCHEMA)
-
-
-def error_body(reason: str) -> str:
-    """JSON error body in the service's shape."""
-    return json.dumps({"error": True, "reason": reason})
+    return stamped.repartition(parts, "site_id").mapInPandas(fetch, FETCH_SCHEMA)

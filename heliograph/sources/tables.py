@@ -40,5 +40,9 @@ def weather_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "weather_readings")
 
 
+def weather_replies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, "weather_replies")
+
+
 def telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "telemetry")

@@ -104,6 +104,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: Sequence) -> None:
+    """Leave the partitions of ``values`` without rows; a rewrite of rows alone cannot do that."""
+    nothing = spark.createDataFrame([], schema).drop(partition_col).coalesce(1)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting its lineage.
 

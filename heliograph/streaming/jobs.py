@@ -29,7 +29,7 @@ from heliograph.plans.warehouse import publish_silver_view, refresh
 from heliograph.production.telemetry import daily_production
 from heliograph.schemas import BRONZE_PAYLOAD_ROWS, BRONZE_READINGS, TELEMETRY, WEATHER_PAYLOADS, WEATHER_READINGS
 from heliograph.sources.tables import stream_path
-from heliograph.storage.tables import create_if_absent, read_table, replace_partitions, table_exists, write_partitioned
+from heliograph.storage.tables import clear_partitions, create_if_absent, replace_partitions, table_exists, write_partitioned
 
 WEATHER_LANDING = "weather_readings_landing"
 REJECTED_LOG = "rejected_batch_log"
@@ -73,7 +73,7 @@ def epoch_time(run: Run, epoch_id: int) -> dt.datetime:
 
 def ingest_payload_stream(run: Run, settings: StreamSettings, refresh_gold: bool = True) -> None:
     """Keep bronze (and silver and the fact) current from landed payloads."""
-    create_if_absent(run.spark, run.bronze_path, BRONZE_PAYLOAD_ROWS, ["date_day"])
+    create_if_absent(run.spark, run.payload_bronze_path, BRONZE_PAYLOAD_ROWS, ["date_day"])
     publish_silver_view(run)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -194,7 +194,8 @@ def silver_readings_stream(run: Run, settings: StreamSettings) -> str:
         # A date without accepted rows is not in the rewrite, so its stored rows have to go.
         emptied = [d for d in dates if d not in written]
         if emptied:
-            empty_dates(run, emptied)
+            # Every landed row of these dates now belongs to rejected batches.
+            clear_partitions(spark, run.bronze_path, BRONZE_READINGS, "date_day", emptied)
 
     _run_stream(spark, WEATHER_READINGS, settings, apply)
     return view
@@ -204,14 +205,6 @@ def rejected_batches_schema() -> str:
     return "batch_id bigint"
 
 
-def empty_dates(run: Run, dates: list) -> None:
-    """Clear bronze dates whose every landed row now belongs to rejected batches."""
-    spark = run.spark
-    keep = read_table(spark, run.bronze_path, BRONZE_READINGS).where(F.col("date_day").isin(dates)).where(F.lit(False))
-    for d in dates:
-        keep.write.mode("overwrite").parquet(f"{run.bronze_path}/date_day={d.isoformat()}")
-
-
 def stream_silver_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all collector readings and return the silver view they maintain."""
     run = Run.fresh(spark, "stream_silver_hourly")
