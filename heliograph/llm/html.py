@@ -29,6 +29,9 @@ FURNITURE = re.compile(
     r"|menu|breadcrumbs?|sidebar|side|masthead|topbar|footer|comments?|discussion|disqus|replies|respond|related|recommended|share|sharing|social|widget|login|signup|toolbar|pagination)(?:$|[\s_-])"
 )
 WHOLE = frozenset("html body main article".split())
+# Elements that can stand in a head, and those whose content says nothing about its end.
+HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
+APART = frozenset("noscript template".split())
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot select".split())
@@ -51,6 +54,7 @@ class Tree(HTMLParser):
         self.blocks: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
+        self.head: Element | None = None
 
     def holder(self) -> Element:
         at = self.here
@@ -88,7 +92,21 @@ class Tree(HTMLParser):
         if at.parent is not None:
             self.here = at.parent
 
+    def end_head(self) -> None:
+        """End an open head, as its end tag may be left out."""
+        at = self.here
+        while at is not None and at is not self.head:
+            if at.tag in APART:
+                return
+            at = at.parent
+        if at is not None:
+            self.flush()
+            self.here = at.parent
+        self.head = None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.head is not None and tag not in HEAD:
+            self.end_head()
         if tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -99,6 +117,8 @@ class Tree(HTMLParser):
                 self.close_to(CLOSES[tag], HOLDERS)
         if tag not in VOID:
             self.here = Element(tag, self.here, self.here.skip or self.furniture(tag, attrs))
+            if tag == "head":
+                self.head = self.here
 
     # Elements that a paragraph can lie in: an open one above them is not ended from inside.
     block_tags = frozenset("html body div section article main header footer aside nav blockquote li td th dd figure form ul ol table button object".split())
@@ -115,6 +135,8 @@ class Tree(HTMLParser):
             self.here = at.parent
 
     def handle_data(self, data: str) -> None:
+        if self.here is self.head and data.strip():
+            self.end_head()
         if not self.here.skip:
             self.text.append(data)
             if self.inside_link():

@@ -21,6 +21,13 @@ def test_page_of_plain_divisions():
     assert main_text(page) == TEXT
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src='x'></noscript><style>p {}</style>"
+    for start in ("<body>", "<div>", "<body><main>", "</head><body>"):
+        assert main_text(head + start + ARTICLE) == TEXT
+    assert main_text("<head><title>T</title>Plain, text") == "Plain, text"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<nav><a href='/'>x</a></nav>"), (4, "u", "plain, text &lt;b&gt;"), (5, "u", "</div></p><p>a" + " b" * 50000), (5, "u", "<p")]
     frame = spark.createDataFrame([(*p, "ignored") for p in pages], "page_id long, url string, html string, text string")
