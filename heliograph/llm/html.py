@@ -9,6 +9,7 @@ that are plain paragraphs or headings, belong to it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,6 +29,10 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notification|newsletter|subscribe|popup|modal|nav|navbar|navigation"
     r"|menu|breadcrumbs?|sidebar|side|masthead|topbar|footer|comments?|discussion|disqus|replies|respond|related|recommended|share|sharing|social|widget|login|signup|toolbar|pagination)(?:$|[\s_-])"
 )
+# Names that only tell how a wrapper is laid out, such as "with-sidebar".
+LAYOUT = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:has|no|with|without)[_-]\S*|elementor-widget(?:-container|-wrap|-text-editor|-theme-post-content)?(?!\S))")
+# Readers' comments are often longer than the article, so their text counts less.
+DISCUSSION, DISCUSSION_WEIGHT = re.compile(r"comment|discussion|disqus|replies|respond"), 0.2
 WHOLE = frozenset("html body main article".split())
 # Elements that can stand in a head, and those whose content says nothing about its end.
 HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
@@ -38,12 +43,20 @@ HOLDERS = frozenset("ul ol dl table tbody thead tfoot select".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skip", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "named", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: "Element | None", skip: bool):
         self.tag, self.parent, self.skip = tag, parent, skip
+        # The nearest element around the text that is named like page furniture.
+        self.named: Element | None = parent and parent.named
         self.points, self.chars, self.linked = 0.0, 0, 0
 
+    def inside(self, other: "Element") -> bool:
+        at = self
+        while at is not None and at is not other:
+            at = at.parent
+        return at is not None
+
 
 class Tree(HTMLParser):
     """Collects the blocks of text of a page, each with the element that holds it."""
@@ -55,6 +68,9 @@ class Tree(HTMLParser):
         self.text: list[str] = []
         self.linked = 0
         self.head: Element | None = None
+        # Elements named like furniture, outer ones first, with the weight of their text.
+        self.named: dict[Element, float] = {}
+        self.stories: dict[str, list[Element]] = {"main": [], "article": []}
 
     def holder(self) -> Element:
         at = self.here
@@ -68,13 +84,23 @@ class Tree(HTMLParser):
             self.blocks.append((self.holder(), text, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
-    def furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def furniture(self, tag: str, given: dict[str, str]) -> bool:
         if tag in NEVER or tag == "header" and not self.inside("article", "main"):
             return True
+        return "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in ROLES or "display:none" in given.get("style", "").replace(" ", "")
+
+    def open(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {k: (v or "").lower() for k, v in attrs}
-        if "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in ROLES or "display:none" in given.get("style", "").replace(" ", ""):
-            return True
-        return tag not in WHOLE and bool(FURNITURE.search(given.get("class", "")) or FURNITURE.search(given.get("id", "")))
+        self.here = new = Element(tag, self.here, self.here.skip or self.furniture(tag, given))
+        if new.skip:
+            return
+        names = [LAYOUT.sub("", given[k]) for k in ("class", "id") if k in given]
+        if not any(FURNITURE.search(n) for n in names):
+            if tag in self.stories:
+                self.stories[tag].append(new)
+        elif tag not in WHOLE:
+            new.named = new
+            self.named[new] = DISCUSSION_WEIGHT if any(DISCUSSION.search(n) for n in names) else 1.0
 
     def inside(self, *tags: str) -> bool:
         at = self.here
@@ -116,7 +142,7 @@ class Tree(HTMLParser):
             if tag in CLOSES:
                 self.close_to(CLOSES[tag], HOLDERS)
         if tag not in VOID:
-            self.here = Element(tag, self.here, self.here.skip or self.furniture(tag, attrs))
+            self.open(tag, attrs)
             if tag == "head":
                 self.head = self.here
 
@@ -151,15 +177,51 @@ class Tree(HTMLParser):
         return False
 
 
+def points_of(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+
+
+def without_furniture(tree: Tree) -> list[tuple[Element, str, int]]:
+    """The blocks of a page outside its furniture.
+
+    Wrappers of the whole article may be named like furniture too. Such an element is kept if it
+    holds the page's main element or only article, or more points than the text around it.
+    """
+    own, total, inner = defaultdict(float), defaultdict(float), defaultdict(list)
+    for element, text, linked in tree.blocks:
+        own[element.named] += points_of(text, linked)
+    for element in reversed(tree.named):
+        outer = element.parent.named
+        total[element] += own[element]
+        total[outer] += total[element]
+        inner[outer].append(element)
+    story = tree.stories["main"] or tree.stories["article"]
+    at = story[0].named if len(story) == 1 else None
+    if len(story) == 1:
+        inner[at] = [e for e in inner[at] if e.inside(story[0])]
+    kept, outer = {None}, at
+    while outer is not None:
+        kept.add(outer)
+        outer = outer.parent.named
+    while inner[at]:
+        most = max(inner[at], key=lambda e: total[e] * tree.named[e])
+        if total[most] * tree.named[most] <= own[at]:
+            break
+        kept.add(most)
+        at = most
+    return [block for block in tree.blocks if block[0].named in kept]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one per line; empty if there is none."""
     tree = Tree()
     tree.feed(html or "")
     tree.close()
     tree.flush()
+    blocks = without_furniture(tree)
     scored: set[Element] = set()
-    for element, text, linked in tree.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+    for element, text, linked in blocks:
+        points = points_of(text, linked)
         container = element if element.tag in ("div", "section", *WHOLE) else element.parent or element
         for weight in (1.0, 0.5):
             container.points += weight * points
@@ -179,7 +241,7 @@ def main_text(html: str | None) -> str:
         at = at.parent
     best = at or best
     kept = {best}
-    for element, text, linked in tree.blocks:
+    for element, text, linked in blocks:
         # The child of the article's parent that this block lies in.
         at = element
         while at is not None and at.parent is not best.parent:
@@ -195,7 +257,7 @@ def main_text(html: str | None) -> str:
             element = element.parent
         return element is not None
 
-    return "\n".join(text for element, text, _ in tree.blocks if belongs(element))
+    return "\n".join(text for element, text, _ in blocks if belongs(element))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

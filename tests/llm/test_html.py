@@ -28,6 +28,15 @@ def test_head_without_end_tag():
     assert main_text("<head><title>T</title>Plain, text") == "Plain, text"
 
 
+def test_wrappers_named_like_furniture():
+    comments = "<div id='comments'>" + "<p>Nice, long, winding comment, by a reader.</p>" * 5 + "</div>"
+    for name in ("layout with-sidebar", "site no-sidebar", "content has-comments", "elementor-widget-container", "widget", "sidebar-layout"):
+        for article in (f"<article>{ARTICLE}</article>", f"<div>{ARTICLE}</div>"):
+            side = "<div class='sidebar'><p>Latest, greatest, and more.</p></div>"
+            assert main_text(f"<body><div class='{name}'>{article}{comments}</div>{side}</body>") == TEXT
+    assert main_text("<body><div class='ad'>Buy, buy, buy, buy, buy.</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<nav><a href='/'>x</a></nav>"), (4, "u", "plain, text &lt;b&gt;"), (5, "u", "</div></p><p>a" + " b" * 50000), (5, "u", "<p")]
     frame = spark.createDataFrame([(*p, "ignored") for p in pages], "page_id long, url string, html string, text string")
