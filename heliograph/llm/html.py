@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, less where its text is mostly
 links. It passes them to the element that holds it, and half of them to the next one up.
-The element with most points is the article; siblings with a good share of its points, or
-that are plain paragraphs or headings, belong to it.
+The element with most points is the article, or the article or main element around it. Plain
+paragraphs and headings beside it belong to it. So do other siblings that are not mostly links;
+beside an article or main element, only those with a good share of its points.
 """
 
 from __future__ import annotations
@@ -249,7 +250,8 @@ def main_text(html: str | None) -> str:
         if at is None or at in kept or best.parent is None:
             continue
         plain = at.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table") and at.linked < 0.3 * at.chars
-        if plain or at.points >= 0.2 * best.points and at.linked < 0.3 * at.chars:
+        enough = best.tag not in ("article", "main") or at.points >= 0.2 * best.points
+        if plain or enough and at.linked < 0.3 * at.chars:
             kept.add(at)
 
     def belongs(element: Element | None) -> bool:

@@ -37,6 +37,14 @@ def test_wrappers_named_like_furniture():
     assert main_text("<body><div class='ad'>Buy, buy, buy, buy, buy.</div><article><p>Short.</p></article>") == "Short."
 
 
+def test_short_closing_section():
+    long = "<p>" + "Many, many words, and more. " * 20 + "</p>"
+    for tag in ("section", "div"):
+        page = f"<body><div id='header'><a href='/'>Site</a></div><div><{tag}>{long * 5}</{tag}><{tag}><p>The end.</p></{tag}><{tag}><a href='/'>Next page</a></{tag}></div></body>"
+        lines = main_text(page).split("\n")
+        assert len(lines) == 6 and lines[-1] == "The end."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<nav><a href='/'>x</a></nav>"), (4, "u", "plain, text &lt;b&gt;"), (5, "u", "</div></p><p>a" + " b" * 50000), (5, "u", "<p")]
     frame = spark.createDataFrame([(*p, "ignored") for p in pages], "page_id long, url string, html string, text string")
