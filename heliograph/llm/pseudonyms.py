@@ -23,7 +23,16 @@ MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 CREDENTIAL = r"(?<!\w)(?:AKIA[0-9A-Z]{16}(?!\w)|(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{12,}+[\"']?)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+# A run of numbers that may hold card numbers. It ends before a date, an address, a phone number
+# with hyphens, a decimal number or a long number, which are found on their own.
+US_PHONE = r"\d{3}-\d{3}-\d{4}(?![\w-])"
+CARD = (
+    rf"(?<!\w)(?!{US_PHONE})(?=\d(?:[ -]?\d){{12}})\d++(?!\w)"
+    rf"(?:[ -](?!{US_PHONE}|\d{{4}}-\d\d-\d\d(?![\w-])|\d{{1,3}}\.\d|\d\d/\d\d/|\d{{13}})\d++(?!\w))*+"
+)
+# How card numbers are grouped, and by how many groups.
+CARD_FORM = r"^(?:\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})[ -]?$"
+CARD_GROUPS = (5, 4, 3, 1)
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{3,4}(?!\w)"
 ANY = "|".join((MAIL, CREDENTIAL, DATE, ADDRESS, CARD, PHONE))
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
@@ -87,6 +96,25 @@ def card(value: Column, key: str) -> Column:
     return _refilled(value, bound(_digits(value), renumbered))
 
 
+def cards_within(value: Column, key: str) -> Column:
+    """A run of numbers with the card numbers in it replaced; NULL if it holds none."""
+
+    def replaced(groups: Column) -> Column:
+        text = lambda start, size: F.array_join(F.slice(groups, start, size), "")
+
+        def step(s: Column, at: Column) -> Column:
+            sizes = F.array(*[F.lit(n) for n in CARD_GROUPS])
+            here = F.transform(sizes, lambda n: F.struct(n.alias("n"), text(at, n).alias("t")))
+            valid = F.filter(here, lambda c: c["t"].rlike(CARD_FORM) & F.call_function("luhn_check", _digits(c["t"])))
+            found = lambda c: F.when(c.isNotNull(), F.struct((at + c["n"]).alias("next"), F.concat(s["out"], text(s["next"], at - s["next"]), card(c["t"], key)).alias("out"))).otherwise(s)
+            return F.when(at < s["next"], s).otherwise(bound(F.get(valid, F.lit(0)), found))
+
+        start = F.struct(F.lit(1).alias("next"), F.lit("").alias("out"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: F.when(s["out"] != "", F.concat(s["out"], text(s["next"], F.size(groups)))))
+
+    return bound(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
+
+
 def phone(value: Column, key: str) -> Column:
     """A country code stays; the digits after it are permuted."""
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
@@ -130,9 +158,10 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(whole(MAIL), F.concat(F.lit("user-"), F.substring(_keyed(key, F.lit("mail"), F.lower(value)), 1, 16), F.lit("@mail.invalid")))
         .when(whole(CREDENTIAL), hidden)
         .when(whole(DATE), date(value, key))
-        .when(whole(ADDRESS), address(value, key))
-        .when(whole(CARD) & F.call_function("luhn_check", _digits(value)), card(value, key))
-        .when(whole(PHONE), phone(value, key)),
+        .when(whole(ADDRESS), address(value, key)),
+        F.when(whole(CARD), cards_within(value, key)),
+        F.when(whole(CARD) & F.length(_digits(value)).between(13, 19) & F.call_function("luhn_check", _digits(value)), card(value, key)),
+        F.when(whole(PHONE), phone(value, key)),
         value,
     )
 
