@@ -33,7 +33,18 @@ CARD = (
 # How card numbers are grouped, and by how many groups.
 CARD_FORM = r"^(?:\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})[ -]?$"
 CARD_GROUPS = (5, 4, 3, 1)
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{3,4}(?!\w)"
+# With a country code, any grouping of 8 to 15 digits, but never the start of a card number or date after it.
+NEXT_VALUE = r"(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d|\d{13}|\d{4}-\d\d-\d\d"
+INTERNATIONAL = rf"\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\w)|\+[1-9](?:(?:[ .()/-]{{1,3}}(?!{NEXT_VALUE}))?\d){{7,14}}"
+# Without one, the groupings usual in English, French, German and Spanish.
+NATIONAL = "|".join((
+    r"(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{3,4}",
+    r"(?<!\d[.,-])0[1-9](?:[ .-]\d\d){4}",
+    r"(?<!\d[.,-])(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}[ /-])(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d{2,4}(?:[ -]\d{2,4}){2,3})",
+    r"(?<!\d[.,-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2})",
+))
+PHONE = rf"(?<![\w+])(?:{INTERNATIONAL}|{NATIONAL})(?!\w)"
+CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0)"
 ANY = "|".join((MAIL, CREDENTIAL, DATE, ADDRESS, CARD, PHONE))
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
 
@@ -116,8 +127,8 @@ def cards_within(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """A country code stays; the digits after it are permuted."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """A country code or leading zero stays; the digits after it are permuted."""
+    code = F.regexp_extract(value, CALLING_CODE, 0)
     rest = F.substr(value, F.length(code) + 1)
     return F.concat(code, _refilled(rest, permuted_digits(_digits(rest), key, "phone")))
 
