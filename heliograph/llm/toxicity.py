@@ -26,9 +26,8 @@ from heliograph.sources.tables import table_path
 
 WINDOW = 64
 STRIDE = 32
-# Bounds of the training sample: labelled documents of each class, and characters of each.
+# Bound of the training sample: labelled documents of each class, which are read whole.
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 60_000
 THRESHOLD = 0.3
 GRAMS = (4, 6, 8)
 BUCKETS = 1 << 18
@@ -203,11 +202,11 @@ def held_out() -> F.Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, float | None]:
-    """Texts and labels of up to ``SAMPLE_PER_CLASS`` documents of each class, by hash of their id, and the toxic share of all."""
+    """Whole texts and labels of up to ``SAMPLE_PER_CLASS`` documents of each class, by hash of their id, and the toxic share of all."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~held_out())
     ranked = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ranked.where("toxic = 1").limit(SAMPLE_PER_CLASS).unionAll(ranked.where("toxic = 0").limit(SAMPLE_PER_CLASS))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
     rows = sorted(rows, key=lambda r: (r.doc_id, r.toxic, r.text))
     share = known.agg(F.avg("toxic")).first()[0]
     return [r.text for r in rows], np.array([r.toxic for r in rows], dtype=np.int64), share

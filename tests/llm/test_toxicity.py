@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 
 from heliograph.llm import recurrent
-from heliograph.llm.toxicity import toxicity
+from heliograph.llm.toxicity import labelled_sample, toxicity
 
 
 def test_gradient_matches_differences():
@@ -46,3 +46,10 @@ def test_learns_words_and_word_beginnings(spark):
     assert not any(r.predicted for r in rows if r.doc_id in (1000, 1001, 1002))
     assert toxicity(frame.limit(3), known.limit(0)).count() == 3
     assert toxicity(frame.limit(0), known).count() == 0
+
+
+def test_learns_from_the_end_of_long_texts(spark):
+    text = "fine " * 30000 + "zwurk"
+    docs = spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string")
+    texts, _, _ = labelled_sample(docs, docs.selectExpr("doc_id", "1 as toxic"))
+    assert texts and set(texts) == {text}
