@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.config import GOLD
+from heliograph.models.bronze import accepted_rows
 from heliograph.models.silver import stg_meteo_hourly as pivot
-from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan
+from heliograph.plans.common import SILVER_INPUT, Run, bronze_plan, rejected_batch_ids
 from heliograph.production import forecast as FC
+from heliograph.production import issued
+from heliograph.production import model as PM
 from heliograph.production import telemetry as TM
 from heliograph.quality.checks import QualityCheckFailed
 from heliograph.schemas import BRONZE_TELEMETRY, METRIC_COLUMNS, TELEMETRY_KEY
@@ -221,3 +224,43 @@ def forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.fresh(spark, "forecast_job")
     inputs = daily_inputs(spark, source_dir, "forecast_job_inputs")
     return spark.read.parquet(run_forecast(run, inputs)).select("site_id", "date_day", "forecast_kwh", "training_days")
+
+
+def forecast_as_issued(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast every day from what was known when it began, and score it."""
+    run = Run.fresh(spark, "forecast_as_issued")
+    readings, telemetry = tables.weather_readings(spark, source_dir), tables.telemetry(spark, source_dir)
+    accepted = accepted_rows(readings, rejected_batch_ids(run, readings))
+    return issued.forecast_as_issued(accepted, telemetry, tables.sites(spark, source_dir), TM.daily_production(TM.latest_energy(telemetry)))
+
+
+def forecast_ranges(spark: SparkSession, source_dir: str, level: float = FC.RANGE_LEVEL) -> DataFrame:
+    """A range for each forecast, from the errors of the site's earlier days."""
+    i = daily_inputs(spark, source_dir, "forecast_ranges")
+    return FC.forecast_ranges(FC.next_day_forecast(i.weather, i.daily), i.daily, level)
+
+
+def joint_weather_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effect of each weather metric on production beside the others."""
+    i = daily_inputs(spark, source_dir, "joint_weather_effects")
+    return FC.joint_weather_effects(i.weather, i.daily)
+
+
+def production_watch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a site produced far less than usual under the same sunlight."""
+    i = daily_inputs(spark, source_dir, "production_watch")
+    return FC.production_watch(i.weather, i.daily)
+
+
+def production_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train one model on the earlier days of all sites, store it, and predict the later days with it."""
+    i = daily_inputs(spark, source_dir, "production_model")
+    run = Run.fresh(spark, "production_model")
+    days = materialize(PM.site_days(i.daily, i.weather, i.sites), run.scratch("site_days"))
+    split = PM.split_date(days)
+    later = days.where(F.col("date_day") > F.lit(split))
+    if split is None:
+        return later.select("site_id", "date_day", "capacity_factor", F.lit(None).cast("double").alias("predicted"))
+    path = run.path(GOLD, "production_model")
+    PM.train(days.where(F.col("date_day") <= F.lit(split)), path)
+    return PM.predict(later, path).select("site_id", "date_day", "capacity_factor", "predicted")

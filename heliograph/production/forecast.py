@@ -10,8 +10,11 @@ frame ends the day before, so no forecast sees production of its own day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,17 @@ DEFAULT_WINDOW_DAYS = 14
 MIN_TRAINING_DAYS = 3
 BACKTEST_WINDOWS = (7, 14, 21, 28)
 DEFAULT_SERIES_DAYS = 30
+RANGE_LEVEL = 0.9
+RANGE_LEEWAY_KWH = 1e-6
+
+# Joint weather effects need this many days, and metrics whose correlation matrix has no
+# eigenvalue below the least one: then one of them follows from the others.
+MIN_EFFECT_DAYS = 10
+LEAST_EIGENVALUE = 1e-10
+
+# A day is low when it has less than this share of the usual production under its sunlight.
+LOW_SHARE = 0.7
+ALARM_DAYS = 2
 
 # Traffic-light thresholds of the mean absolute error, in kWh.
 MAE_ORANGE_FROM = 1.0
@@ -217,3 +231,81 @@ def forecast_by_location(errors: DataFrame, sites: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.avg("together").alias("mae_kwh"), F.avg("separate").alias("separate_mae_kwh")
     )
     return sites.groupBy(*place).agg(F.count(F.lit(1)).alias("sites")).join(scores, place)
+
+
+def forecast_ranges(forecast: DataFrame, daily: DataFrame, level: float = RANGE_LEVEL) -> DataFrame:
+    """A range around each forecast that held the production in ``level`` of the site's past days.
+
+    The margin is an order statistic of the absolute errors on all earlier dates (a conformal
+    prediction interval), so it needs no assumption on how errors are spread. Both bounds are NULL
+    until there are enough past days. ``inside`` tells whether the production lay in the range.
+    """
+    rows = forecast.where(F.col("forecast_kwh").isNotNull()).join(daily.select("site_id", "date_day", "actual_kwh"), ["site_id", "date_day"], "left")
+    # At most one error per day of the calendar.
+    earlier = Window.partitionBy("site_id").orderBy("date_day").rowsBetween(Window.unboundedPreceding, -1)
+    past = rows.withColumn("_past", F.collect_list(F.abs(F.col("actual_kwh") - F.col("forecast_kwh"))).over(earlier)).withColumn("past_days", F.size("_past"))
+    rank = F.ceil(F.lit(Decimal(str(level))) * (F.col("past_days") + 1)).cast("int")
+    margin = F.get(F.array_sort("_past"), rank - 1)
+    bounded = past.withColumn("lower_kwh", F.greatest(F.lit(0.0), F.col("forecast_kwh") - margin)).withColumn("upper_kwh", F.col("forecast_kwh") + margin)
+    # greatest() skips NULLs, so the lower bound needs its own.
+    bounded = bounded.withColumn("lower_kwh", F.when(F.col("upper_kwh").isNotNull(), F.col("lower_kwh")))
+    inside = F.col("actual_kwh").between(F.col("lower_kwh") - RANGE_LEEWAY_KWH, F.col("upper_kwh") + RANGE_LEEWAY_KWH)
+    return bounded.select("site_id", "date_day", "forecast_kwh", "past_days", "lower_kwh", "upper_kwh", inside.alias("inside"))
+
+
+def joint_weather_effects(daily_weather_df: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per site and metric, the change of daily production per unit while the other metrics stay the same.
+
+    One aggregation sums the cross products of a site's days; the regression is then solved from
+    that one row per site. ``r_squared`` is the share of the variance explained by all metrics.
+    Both are NULL with too few days, or where a metric is constant or follows from the others.
+    """
+    names = [*METRIC_COLUMNS, "actual_kwh"]
+    days = daily_weather_df.join(daily.select("site_id", "date_day", "actual_kwh"), ["site_id", "date_day"]).dropna(subset=names)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    products = days.groupBy("site_id").agg(F.count(F.lit(1)).alias("days"), F.array(*[F.covar_pop(names[i], names[j]) for i, j in pairs]).alias("products"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for site in batch.itertuples():
+                c = np.zeros((len(names), len(names)))
+                for (i, j), value in zip(pairs, site.products):
+                    c[i, j] = c[j, i] = value
+                effects, explained = _regression(c[:-1, :-1], c[:-1, -1], c[-1, -1]) if site.days >= MIN_EFFECT_DAYS else (None, None)
+                for i, metric in enumerate(METRIC_COLUMNS):
+                    rows.append((site.site_id, metric, site.days, None if effects is None else effects[i], explained))
+            yield pd.DataFrame(rows, columns=["site_id", "metric", "days", "effect_kwh", "r_squared"])
+
+    return products.mapInPandas(solve, "site_id long, metric string, days long, effect_kwh double, r_squared double")
+
+
+def _regression(between: np.ndarray, with_target: np.ndarray, variance: float) -> tuple[np.ndarray | None, float | None]:
+    """Least-squares coefficients and the share of variance explained, from covariances."""
+    spread = np.sqrt(np.diag(between))
+    if not (spread > 0).all():
+        return None, None
+    correlation = between / np.outer(spread, spread)
+    if np.linalg.eigvalsh(correlation)[0] < LEAST_EIGENVALUE:
+        return None, None
+    effects = np.linalg.solve(correlation, with_target / spread) / spread
+    return effects, min(1.0, float(effects @ with_target / variance)) if variance > 0 else None
+
+
+def production_watch(daily_weather_df: DataFrame, daily: DataFrame, share: float = LOW_SHARE, alarm_days: int = ALARM_DAYS) -> DataFrame:
+    """Days on which a site produced less than ``share`` of its usual yield under the same sunlight.
+
+    The usual yield is the median production per radiation over all days of the site. ``low_days``
+    counts the low days in a row up to the date; ``alarm`` is raised from ``alarm_days`` on.
+    """
+    x = daily_weather_df.where("shortwave_radiation_wm2 > 0").select("site_id", "date_day", F.col("shortwave_radiation_wm2").alias("_x"))
+    days = daily.where("actual_kwh is not null").select("site_id", "date_day", "actual_kwh").join(x, ["site_id", "date_day"])
+    # Both windows hold one row per day of the calendar.
+    usual = F.median(F.col("actual_kwh") / F.col("_x")).over(Window.partitionBy("site_id"))
+    judged = days.withColumn("expected_kwh", usual * F.col("_x"))
+    judged = judged.withColumn("_low", ((F.col("expected_kwh") > 0) & (F.col("actual_kwh") < share * F.col("expected_kwh"))).cast("int"))
+    by_date = Window.partitionBy("site_id").orderBy("date_day")
+    stretch = judged.withColumn("_stretch", F.sum(1 - F.col("_low")).over(by_date))
+    low_days = F.sum("_low").over(Window.partitionBy("site_id", "_stretch").orderBy("date_day")).cast("int")
+    counted = stretch.withColumn("low_days", low_days)
+    return counted.select("site_id", "date_day", "actual_kwh", "expected_kwh", "low_days", (F.col("low_days") >= alarm_days).alias("alarm"))

@@ -34,12 +34,22 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def is_json_object(body: Column) -> Column:
     """True when a text is exactly one well-formed JSON object.
 
-    Wrapped in brackets it must be an array with one element: a lenient parser would
-    take an object followed by other text for the object alone, and no text for nothing.
+    The parser takes an object followed by other text for the object alone. So the text must be
+    the one element of an array and the one member of an object: none can close both early.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.coalesce(single & F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    single = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1
+    return F.coalesce(single & member.isNotNull() & F.try_variant_get(element, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
+
+
+# Texts and everything else up to the next number, then the number.
+NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def with_numbers_as_text(body: Column) -> Column:
+    """The JSON text with its numbers in quotes, so that parsing keeps them as written."""
+    return F.regexp_replace(body, NUMBER, '$1"$2"')
 
 
 def decode(payloads: DataFrame) -> DataFrame:
@@ -47,13 +57,13 @@ def decode(payloads: DataFrame) -> DataFrame:
 
     ``is_valid`` is true when the body is one well-formed JSON object. For valid bodies a
     missing section, or one that is not an object, becomes an empty map, and a series that
-    is not an array is NULL; for invalid bodies both maps are NULL.
+    is not an array is NULL; for invalid bodies both maps are NULL. Numbers stay as written.
     """
     series = F.transform_values(F.col("_p.hourly"), lambda k, v: F.when(v.startswith("["), F.from_json(v, "array<string>")))
     empty_series = F.create_map().cast("map<string,array<string>>")
     empty_units = F.create_map().cast("map<string,string>")
     return (
-        payloads.withColumn("_p", F.from_json("body", BODY_SCHEMA))
+        payloads.withColumn("_p", F.from_json(with_numbers_as_text(F.col("body")), BODY_SCHEMA))
         .withColumn("is_valid", is_json_object(F.col("body")))
         .withColumn("hourly", F.when(F.col("is_valid"), F.coalesce(series, empty_series)))
         .withColumn("hourly_units", F.when(F.col("is_valid"), F.coalesce(F.col("_p.hourly_units"), empty_units)))

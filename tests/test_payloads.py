@@ -132,3 +132,21 @@ def test_only_one_whole_object_is_valid(spark):
     reasons = {r.payload_id: r.reason for r in P.quarantine(df).collect()}
     assert reasons == {i: "malformed_json" for i in range(1, 10)} | {10: "no_series"}
     assert {(r.payload_id, r.variable_name, r.value) for r in P.flatten_hourly(df).collect()} == {(11, "a", 1.5), (12, "a", 1.5)}
+
+
+def test_text_that_closes_its_object_early_is_invalid(spark):
+    whole = '{"a":1}'
+    bodies = [whole, f"{whole}] x", f'{whole}],[{{"b":2}}', f"{whole}}} x", f"{whole}}}] x", f'{whole}, "c":{{}}', f"{whole}]}} x", "{}"]
+    got = {r.payload_id: r.is_valid for r in P.decode(payloads_df(spark, bodies)).collect()}
+    assert [got[i + 1] for i in range(len(bodies))] == [True, *[False] * 6, True]
+
+
+def test_numbers_stay_as_written(spark):
+    numbers = ["10.50", "0.0001", "12345678.9", "-0.0", "1E+3", "0", "-7", "null", "true"]
+    times = r'"a 1-2", "\"3", "2025-02-11T00:00", "\\"'
+    body = '{"x": 5, "hourly": {"time": [%s], "m2 -3": [%s], "u": [%s]}, "hourly_units": {"m2 -3": "10.0", "u": 2.50}}' % (times, ", ".join(numbers), ",".join(["3.10"] * 20_000))
+    (row,) = P.decode(payloads_df(spark, [body])).collect()
+    assert row.hourly["time"] == ["a 1-2", '"3', "2025-02-11T00:00", "\\"]
+    assert row.hourly["m2 -3"] == [None if n == "null" else n for n in numbers]
+    assert row.hourly["u"] == ["3.10"] * 20_000
+    assert row.hourly_units == {"m2 -3": "10.0", "u": "2.50"}
