@@ -11,6 +11,8 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 AUDIT = "audit"
+# Collected weather is a layer of its own: its rows are ordered by run, not by feed.
+COLLECTED = "collected"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -44,18 +44,18 @@ FROM (
 )
 """
 
-# Where both feeds are stored, the value written later counts, even a NULL.
-BOTH_FEEDS_SQL = """(
+# Where several feeds are stored, the value written last counts, even a NULL.
+FEEDS_SQL = """(
   SELECT date_day, timestamp_utc, latitude, longitude, variable_name, max_by(value, struct(written_at, source)) AS value
-  FROM (
-    SELECT date_day, timestamp_utc, latitude, longitude, variable_name, value, ingested_at AS written_at, 'readings' AS source
-    FROM parquet.`{readings}`
-    UNION ALL
-    SELECT date_day, timestamp_utc, latitude, longitude, variable_name, value, requested_at, 'payloads'
-    FROM parquet.`{payloads}`
-  )
+  FROM ({feeds})
   GROUP BY ALL
 )"""
+FEED_SQL = """
+    SELECT date_day, timestamp_utc, latitude, longitude, variable_name, value, {written_at} AS written_at, '{source}' AS source
+    FROM parquet.`{path}`
+"""
+# When each feed's rows were written. On equal times the source last in the alphabet counts.
+WRITTEN_AT = {"readings": "ingested_at", "payloads": "requested_at", "collected": "run_at"}
 
 _NULL_TEXT = f"'{NULL_FIELD_TEXT}'"
 
@@ -76,12 +76,13 @@ _DOUBLE_TEXT = (
 )
 
 
-def silver_view_sql(readings_path: str | None, payloads_path: str | None = None) -> str:
-    """SQL text of the silver model over the stored bronze table of one feed, or of both."""
-    if readings_path and payloads_path:
-        bronze = BOTH_FEEDS_SQL.format(readings=readings_path, payloads=payloads_path)
+def silver_view_sql(paths: dict[str, str]) -> str:
+    """SQL text of the silver model over the stored bronze tables of the feeds in ``paths``."""
+    if len(paths) == 1:
+        bronze = f"parquet.`{next(iter(paths.values()))}`"
     else:
-        bronze = f"parquet.`{readings_path or payloads_path}`"
+        feeds = [FEED_SQL.format(source=source, path=path, written_at=WRITTEN_AT[source]) for source, path in paths.items()]
+        bronze = FEEDS_SQL.format(feeds="UNION ALL".join(feeds))
     return SILVER_VIEW_SQL.format(
         bronze=bronze,
         metrics=", ".join(f"max(value) FILTER (WHERE variable_name = '{v}') AS {c}" for v, c in METRICS),

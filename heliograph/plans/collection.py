@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heliograph.config import COLLECTED
 from heliograph.functions.calendar import utc_date
 from heliograph.plans.common import Run
 from heliograph.schemas import BRONZE_COLLECTED, READING_KEY
 from heliograph.sources import payloads as P
 from heliograph.sources import tables
-from heliograph.sources.requests import MAX_TRIES, Client, fetch_weather, request_plan
+from heliograph.sources.requests import MAX_TRIES, Client, Pace, fetch_weather, request_plan
 from heliograph.storage.tables import (
     create_if_absent,
     materialize,
@@ -30,8 +31,6 @@ from heliograph.storage.tables import (
     validate_table_name,
 )
 
-# The collected tables are a layer of their own: their rows are ordered by run, not by feed.
-COLLECTED = "collected"
 REQUEST = ["site_id", "run_at"]
 LANDED_SCHEMA = "reply_id bigint, site_id bigint, run_at timestamp, latitude double, longitude double, http_status int, body string, run_day date"
 
@@ -49,11 +48,12 @@ class CollectionReport:
     quarantine_path: str
 
 
-def over_http(client: Client, tries: int = MAX_TRIES) -> Send:
+def over_http(client: Client, pace: Pace | None = None) -> Send:
     """Send requests with ``client`` on the executors; a reply's id derives from its request."""
+    pace = pace or Pace(tries=MAX_TRIES)
 
     def send(requests: DataFrame) -> DataFrame:
-        replies = fetch_weather(requests, client, F.col("run_at"), tries=tries).where("http_status = 200")
+        replies = fetch_weather(requests, client, F.col("run_at"), pace=pace).where("http_status = 200")
         return replies.select(F.xxhash64("site_id", "requested_at").alias("reply_id"), "site_id", F.col("requested_at").alias("run_at"), "http_status", "body")
 
     return send
@@ -107,10 +107,14 @@ def collect_weather(run: Run, requests: DataFrame, send: Send, prefix: str = "")
     return CollectionReport(merged.incoming_rows, target, unanswered, quarantine)
 
 
+def collect_recorded(run: Run, sites: DataFrame, replies: DataFrame, prefix: str = "") -> CollectionReport:
+    """Collect the weather of all ``sites`` for every scheduled run that has recorded ``replies``."""
+    requests = request_plan(sites).join(replies.select(*REQUEST).distinct(), "site_id")
+    return collect_weather(run, requests, from_recorded(replies), prefix)
+
+
 def weather_collection_job(spark: SparkSession, source_dir: str, prefix: str = "") -> DataFrame:
-    """Collect the weather of all sites for every scheduled run that has recorded replies."""
+    """Collect weather from the recorded replies and return the collected table."""
     run = Run.fresh(spark, "weather_collection_job")
-    replies = tables.weather_replies(spark, source_dir)
-    requests = request_plan(tables.sites(spark, source_dir)).join(replies.select(*REQUEST).distinct(), "site_id")
-    report = collect_weather(run, requests, from_recorded(replies), prefix)
+    report = collect_recorded(run, tables.sites(spark, source_dir), tables.weather_replies(spark, source_dir), prefix)
     return read_table(spark, report.target_path, BRONZE_COLLECTED).drop("run_at", "site_id", "date_day")

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.config import AUDIT, BRONZE, GOLD, new_run_root
+from heliograph.config import AUDIT, BRONZE, COLLECTED, GOLD, new_run_root
 from heliograph.models.bronze import bronze_from_readings
 from heliograph.operators.constraints import constraint_violations
-from heliograph.storage.tables import Warehouse, materialize
+from heliograph.storage.tables import Warehouse, materialize, table_exists
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,16 @@ class Run:
     def payload_bronze_path(self) -> str:
         return self.path(BRONZE, "meteo_payloads")
 
+    @property
+    def collected_path(self) -> str:
+        return self.path(COLLECTED, "meteo_raw")
+
+    @property
+    def feed_paths(self) -> dict[str, str]:
+        """The bronze table of each weather feed stored so far."""
+        paths = {"readings": self.bronze_path, "payloads": self.payload_bronze_path, "collected": self.collected_path}
+        return {source: path for source, path in paths.items() if table_exists(self.spark, path)}
+
     @property
     def fact_path(self) -> str:
         return self.path(GOLD, "fct_meteo_hourly")

@@ -65,15 +65,14 @@ def publish_silver_view(run: Run, database: str = SILVER_DATABASE) -> str:
     """Register ``{database}.stg_meteo_hourly`` as a view over the stored bronze folder.
 
     The view holds SQL text, so every query re-reads the bronze folder and sees
-    later writes without republishing. It covers the feeds stored by now: the
-    collectors' readings, landed payloads, or both. Returns the qualified view name.
+    later writes without republishing. It covers the feeds stored by now: readings,
+    landed payloads and collected weather. Returns the qualified view name.
     """
     spark = run.spark
     location = run.path(SILVER, "catalog")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     name = f"{database}.stg_meteo_hourly"
-    feeds = [p if table_exists(spark, p) else None for p in (run.bronze_path, run.payload_bronze_path)]
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {silver_view_sql(*feeds)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {silver_view_sql(run.feed_paths)}")
     return name
 
 
@@ -241,7 +240,7 @@ def _split_history(spark: SparkSession, source_dir: str, name: str) -> Run:
     readings = tables.weather_readings(spark, source_dir)
     older, newer = split_by_median(readings)
     load_readings(run, older, tag="older")
-    write_fact_full(run, pivot(bronze_plan(run, older, SILVER_INPUT)))
+    write_fact_full(run, materialize(pivot(read_bronze(run)), run.scratch("older_silver")))
     load_readings(run, newer, tag="newer")
     return run
 
@@ -253,7 +252,7 @@ def _final_silver(run: Run) -> DataFrame:
 def fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact after an incremental refresh over the newer half of the batches."""
     run = _split_history(spark, source_dir, "fact_incremental")
-    load_fact_incremental(run, _final_silver(run))
+    load_fact_incremental(run)
     return read_fact(run)
 
 

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from heliograph.functions.calendar import utc_date
 
 # Declared checks, in report order.
 NOT_NULL_CHECKS = (
@@ -185,5 +188,71 @@ def dq_suite(models: Models) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+# What a check found on one UTC date; the results of all dates add up to the report.
+RESULTS_BY_DATE = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("checked", T.LongType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("date_day", T.DateType()),
+])
+
+
+def _row_checks(model: str) -> dict[tuple[str, str], F.Column]:
+    """Failure counts of the checks that need only the model's rows, by column and check."""
+    found = {(c, "not_null"): F.count_if(F.col(c).isNull()) for m, c in NOT_NULL_CHECKS if m == model}
+    found |= {(c, "unique"): F.lit(0) for m, c in UNIQUE_CHECKS if m == model}
+    found |= {(c, "accepted_values"): F.count_distinct(F.when(~F.col(c).isin(*values), F.col(c))) for m, c, values in ACCEPTED_VALUES_CHECKS if m == model}
+    found |= {(c, "between"): F.count_if(~F.col(c).between(lo, hi)) for m, c, lo, hi, _ in BETWEEN_CHECKS if m == model}
+    return found | {(c, "relationships"): F.lit(0) for m, c, _, _ in RELATIONSHIP_CHECKS if m == model}
+
+
+def results_by_date(models: Models) -> DataFrame:
+    """Every check per UTC date on which its model has rows (see ``RESULTS_BY_DATE``).
+
+    ``models`` may hold only some dates, but must hold the dimension rows of these. A model
+    without timestamps gives one result per check, with a NULL date.
+    """
+    dated = {}
+    for model in dict.fromkeys(m for m, _ in NOT_NULL_CHECKS):
+        df = models.get(model)
+        dated[model] = df.withColumn("date_day", utc_date("timestamp_utc") if "timestamp_utc" in df.columns else F.lit(None).cast("date"))
+    parts = []
+
+    def add(counts: DataFrame, model: str, column, check, failures) -> None:
+        parts.append(counts.select(
+            F.lit(model).alias("model"), column.alias("column_name"), check.alias("check_name"), F.col("checked").cast("long"), failures.cast("long").alias("failures"), "date_day"
+        ))
+
+    for model, df in dated.items():
+        checks = _row_checks(model)
+        counts = df.groupBy("date_day").agg(F.count(F.lit(1)).alias("checked"), *[n.alias(f"_{i}") for i, n in enumerate(checks.values())])
+        rows = [F.struct(F.lit(c).alias("column"), F.lit(k).alias("check"), F.col(f"_{i}").cast("long").alias("n")) for i, (c, k) in enumerate(checks)]
+        add(counts.withColumn("_c", F.explode(F.array(*rows))), model, F.col("_c.column"), F.col("_c.check"), F.col("_c.n"))
+    # Checks that compare rows with each other or with a dimension add their failures to these rows.
+    for model, column in UNIQUE_CHECKS:
+        repeated = dated[model].where(F.col(column).isNotNull()).groupBy("date_day", column).count().where("count > 1")
+        add(repeated.groupBy("date_day").agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("checked")), model, F.lit(column), F.lit("unique"), F.col("n"))
+    for child, fk, parent, pk in RELATIONSHIP_CHECKS:
+        orphans = dated[child].where(F.col(fk).isNotNull()).join(models.get(parent).select(F.col(pk).alias(fk)), fk, "left_anti")
+        add(orphans.groupBy("date_day").agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("checked")), child, F.lit(fk), F.lit("relationships"), F.col("n"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    summed = out.groupBy("model", "column_name", "check_name", "date_day").agg(F.sum("checked").alias("checked"), F.sum("failures").alias("failures"))
+    return summed.select(*RESULTS_BY_DATE.fieldNames())
+
+
+def report_from(results: DataFrame) -> DataFrame:
+    """The report of all declared checks, summed from their results per date."""
+    declared = [(m, *check) for m in dict.fromkeys(m for m, _ in NOT_NULL_CHECKS) for check in _row_checks(m)]
+    names = ["model", "column_name", "check_name"]
+    rows = results.sparkSession.createDataFrame(declared, ", ".join(f"{n} string" for n in names))
+    summed = results.groupBy(*names).agg(F.sum("failures").alias("failures"))
+    report = rows.join(summed, names, "left").withColumn("failures", F.coalesce("failures", F.lit(0).cast("long")))
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised after publishing when a declared check fails; stops downstream jobs."""

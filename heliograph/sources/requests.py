@@ -11,10 +11,12 @@ retried task never makes the parsed data depend on a second request.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -80,15 +82,49 @@ def request_params(row: dict) -> dict:
     }
 
 
+@dataclass
+class Pace:
+    """How fast one task sends requests, so that a service that is overloaded can recover.
+
+    A request is sent up to ``tries`` times. The pause after a failure starts at ``pause_s`` and
+    doubles each time. ``requests_per_s`` limits the task, not the job.
+    """
+
+    tries: int = 1
+    pause_s: float = 1.0
+    requests_per_s: float = 10.0
+    clock: Callable[[], float] = time.monotonic
+    wait: Callable[[float], None] = time.sleep
+    next_at: float = float("-inf")
+
+    def turn(self) -> None:
+        """Wait until the next request may be sent."""
+        if self.next_at > self.clock():
+            self.wait(self.next_at - self.clock())
+        self.next_at = self.clock() + 1 / self.requests_per_s
+
+
+def ask(client: Client, params: dict, pace: Pace) -> tuple[int, str]:
+    """Send one request until it is answered with status 200; returns the last answer."""
+    for number in range(pace.tries):
+        if number:
+            pace.wait(pace.pause_s * 2 ** (number - 1))
+        pace.turn()
+        status, body = client(params)
+        if status == 200:
+            break
+    return status, body
+
+
 def fetch_weather(
-    plan: DataFrame, client: Client, requested_at: dt.datetime | Column, parallelism: int | None = None, tries: int = 1
+    plan: DataFrame, client: Client, requested_at: dt.datetime | Column, parallelism: int | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Fetch one payload per planned request on the executors.
 
-    ``requested_at`` is one time, or a column of the plan. A request is sent up to
-    ``tries`` times until it is answered with status 200; the last answer is returned.
-    ``parallelism`` caps how many tasks (and so concurrent requests) run.
+    ``requested_at`` is one time, or a column of the plan. ``pace`` says how often and how fast
+    each task asks. ``parallelism`` caps how many tasks (and so concurrent requests) run.
     """
+    pace = pace or Pace()
     parts = parallelism or plan.sparkSession.sparkContext.defaultParallelism
     stamped = plan.withColumn("requested_at", requested_at if isinstance(requested_at, Column) else F.lit(requested_at))
 
@@ -96,10 +132,7 @@ def fetch_weather(
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                for _ in range(tries):
-                    status, body = client(request_params(rec))
-                    if status == 200:
-                        break
+                status, body = ask(client, request_params(rec), pace)
                 rows.append({
                     "site_id": rec["site_id"], "requested_at": rec["requested_at"], "latitude": rec["latitude"],
                     "longitude": rec["longitude"], "timezone": rec["timezone"], "past_hours": rec["past_hours"],

@@ -61,8 +61,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema (an empty table reads as empty)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a stored table with its declared schema and column order (an empty table reads as empty)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # Folder name Spark gives the partition of NULL values.

@@ -20,20 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.config import AUDIT, GOLD
-from heliograph.models.bronze import bronze_from_readings, with_date
-from heliograph.operators.constraints import constraint_violations, rejected_batches
+from heliograph.models.bronze import with_date
 from heliograph.plans.common import Run
 from heliograph.plans.payloads import ingest_payloads, read_payload_bronze
 from heliograph.plans.production import create_telemetry_bronze, load_telemetry, read_telemetry_bronze
 from heliograph.plans.warehouse import publish_silver_view, refresh
+from heliograph.plans.writes import add_writes, compact, create_log, has_nulls, loads, remove_barred
 from heliograph.production.telemetry import daily_production
-from heliograph.schemas import BRONZE_PAYLOAD_ROWS, BRONZE_READINGS, TELEMETRY, WEATHER_PAYLOADS, WEATHER_READINGS
+from heliograph.schemas import BRONZE_PAYLOAD_ROWS, TELEMETRY, WEATHER_PAYLOADS, WEATHER_READINGS
 from heliograph.sources.tables import stream_path
-from heliograph.storage.tables import clear_partitions, create_if_absent, replace_partitions, table_exists, write_partitioned
+from heliograph.storage.tables import create_if_absent, replace_partitions, table_exists
 
-WEATHER_LANDING = "weather_readings_landing"
-REJECTED_LOG = "rejected_batch_log"
-BATCH_DATES = "batch_dates"
 
 
 @dataclass(frozen=True)
@@ -146,63 +143,23 @@ def stream_daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_readings_stream(run: Run, settings: StreamSettings) -> str:
     """Keep bronze, and so the silver view, current from collector readings.
 
-    Rows land per micro-batch (partitioned by UTC date). A collector batch whose
-    rows span several micro-batches is judged on all its landed rows: once any of
-    them breaks a constraint, the batch is logged as rejected and every date it
-    touched is recomputed without it. Each touched date of bronze is rebuilt from
-    the landed rows of accepted batches, so the result never depends on how the
-    input was split or ordered. Returns the silver view's name.
+    Each micro-batch is one load of the log of weather writes and is merged into bronze. A
+    collector batch may span several micro-batches: once a row of it breaks a constraint, what it
+    had written before gives way to the writes it had replaced. So the result never depends on how
+    the input was split or ordered. Returns the silver view's name.
     """
-    spark = run.spark
-    landing = run.path(AUDIT, WEATHER_LANDING)
-    rejected_log = run.path(AUDIT, REJECTED_LOG)
-    batch_dates = run.path(AUDIT, BATCH_DATES)
-    create_if_absent(spark, rejected_log, rejected_batches_schema())
-    create_if_absent(spark, batch_dates, "batch_id bigint, date_day date")
-    create_if_absent(spark, run.bronze_path, BRONZE_READINGS, ["date_day"])
+    create_log(run)
     view = publish_silver_view(run)
-    landed_schema = with_date(spark.createDataFrame([], WEATHER_READINGS)).schema
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = with_date(batch).withColumn("epoch", F.lit(epoch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "date_day").parquet(landing)
-        pairs = rows.select("batch_id", "date_day").distinct()
-        pairs.write.mode("overwrite").parquet(f"{batch_dates}/epoch={epoch_id}")
-        touched_batches = rows.select("batch_id").distinct()
-        all_pairs = spark.read.schema("batch_id bigint, date_day date").parquet(batch_dates)
-        # Only the dates holding rows of the touched batches are read, found through
-        # the small batch-to-date index rather than by scanning all landed rows.
-        batch_days = [r[0] for r in all_pairs.join(touched_batches, "batch_id", "left_semi").select("date_day").distinct().collect()]
-        stored = (
-            spark.read.schema(landed_schema).parquet(landing)
-            .where(F.col("date_day").isin(batch_days))
-            .join(touched_batches, "batch_id", "left_semi")
-        )
-        newly_rejected = rejected_batches(constraint_violations(stored))
-        newly_rejected.write.mode("overwrite").parquet(f"{rejected_log}/epoch={epoch_id}")
-        dates_of_rejected = all_pairs.join(newly_rejected, "batch_id", "left_semi").select("date_day")
-        dates = sorted(
-            {r[0] for r in rows.select("date_day").distinct().collect()}
-            | {r[0] for r in dates_of_rejected.distinct().collect()}
-        )
-        if not dates:
-            return
-        rejected = spark.read.schema(rejected_batches_schema()).parquet(rejected_log).distinct()
-        landed = spark.read.schema(landed_schema).parquet(landing).where(F.col("date_day").isin(dates)).drop("epoch")
-        rebuilt = bronze_from_readings(landed.drop("date_day"), rejected)
-        written = write_partitioned(rebuilt, run.bronze_path, "date_day", ["timestamp_utc", "latitude", "longitude", "variable_name"], dynamic=True)
-        # A date without accepted rows is not in the rewrite, so its stored rows have to go.
-        emptied = [d for d in dates if d not in written]
-        if emptied:
-            # Every landed row of these dates now belongs to rejected batches.
-            clear_partitions(spark, run.bronze_path, BRONZE_READINGS, "date_day", emptied)
-
-    _run_stream(spark, WEATHER_READINGS, settings, apply)
-    return view
-
+        add_writes(run, batch, epoch_id)
+        compact(run)
+        faulty = loads(run).where((F.col("load") == epoch_id) & has_nulls()).select("batch_id").distinct()
+        if not faulty.isEmpty():
+            remove_barred(run, faulty)
 
-def rejected_batches_schema() -> str:
-    return "batch_id bigint"
+    _run_stream(run.spark, WEATHER_READINGS, settings, apply)
+    return view
 
 
 def stream_silver_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

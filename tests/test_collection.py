@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from heliograph.models.gold import fct_meteo_hourly
 from heliograph.models.silver import stg_meteo_hourly
 from heliograph.plans.bronze import load_readings, readings_ingest
-from heliograph.plans.collection import collect_weather, from_recorded, over_http, weather_collection_job
+from heliograph.plans.collection import collect_recorded, collect_weather, from_recorded, over_http, weather_collection_job
 from heliograph.plans.common import Run
 from heliograph.plans.feeds import bronze_both_feeds, stored_bronze
 from heliograph.plans.payloads import ingest_job, ingest_payloads
+from heliograph.plans.pipeline import all_feeds_warehouse
 from heliograph.plans.repair import fact_repair, repair_fact
 from heliograph.plans.warehouse import publish_silver_view, read_fact, write_fact_full
-from heliograph.schemas import READING_KEY, SITES, WEATHER_PAYLOADS, WEATHER_READINGS, WEATHER_REPLIES
+from heliograph.schemas import BRONZE_COLLECTED, BRONZE_PAYLOAD_ROWS, BRONZE_READINGS, READING_KEY, SITES, WEATHER_PAYLOADS, WEATHER_READINGS, WEATHER_REPLIES
 from heliograph.sources import tables
-from heliograph.sources.requests import request_plan
+from heliograph.sources.requests import Pace, ask, request_plan
+from heliograph.storage.tables import read_table
 from tests.helpers import spark_rows
 
 UTC = dt.timezone.utc
@@ -180,3 +182,38 @@ def test_repair_counts_what_differs_and_leaves_the_current_fact(spark):
 def test_repair_of_the_scheduled_fact_finds_stale_dates(spark, sample_dir):
     report = fact_repair(spark, sample_dir)
     assert report.where("removed + added + updated = 0").isEmpty() and not report.isEmpty()
+
+
+def test_all_feeds_reach_the_fact(spark, odd_dir):
+    """The fact against the winners of each feed, merged key by key in plain Python."""
+    run = Run.fresh(spark, "t_all_feeds")
+    load_readings(run, tables.weather_readings(spark, odd_dir))
+    ingest_payloads(run, tables.weather_payloads(spark, odd_dir))
+    collect_recorded(run, tables.sites(spark, odd_dir), tables.weather_replies(spark, odd_dir))
+    latest = {}
+    for rank, (path, schema, written_at) in enumerate([(run.collected_path, BRONZE_COLLECTED, "run_at"), (run.payload_bronze_path, BRONZE_PAYLOAD_ROWS, "requested_at"), (run.bronze_path, BRONZE_READINGS, "ingested_at")]):
+        rows = read_table(spark, path, schema).collect()
+        assert rows
+        for r in rows:
+            key = (r.timestamp_utc, r.latitude, r.longitude, r.variable_name)
+            latest[key] = max(latest.get(key, (r[written_at], -1, None)), (r[written_at], rank, r.value), key=lambda w: w[:2])
+    assert {rank for _, rank, _ in latest.values()} == {0, 1, 2}
+    merged = spark.createDataFrame([(*k, v[2]) for k, v in latest.items()], "timestamp_utc timestamp, latitude double, longitude double, variable_name string, value double")
+    assert spark_rows(all_feeds_warehouse(spark, odd_dir)) == spark_rows(fct_meteo_hourly(stg_meteo_hourly(merged)))
+
+
+def test_failed_requests_are_repeated_after_growing_pauses():
+    """A made-up service that is overloaded twice; time passes only while the caller waits."""
+    now, waits, answers = [0.0], [], [(503, ""), (429, "busy"), (200, "{}"), (200, "{}"), (503, "a"), (503, "b"), (503, "c")]
+
+    def wait(seconds):
+        waits.append(seconds)
+        now[0] += seconds
+
+    pace = Pace(tries=3, pause_s=2.0, requests_per_s=0.25, clock=lambda: now[0], wait=wait)
+    assert ask(lambda params: answers.pop(0), {}, pace) == (200, "{}")
+    # Pauses of 2 and 4 seconds; at one request per 4 seconds the first takes 2 more.
+    assert waits == [2.0, 2.0, 4.0]
+    assert ask(lambda params: answers.pop(0), {}, pace) == (200, "{}")
+    assert waits[3:] == [4.0]
+    assert ask(lambda params: answers.pop(0), {}, pace) == (503, "c") and answers == []

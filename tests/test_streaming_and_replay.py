@@ -82,6 +82,19 @@ def test_rows_of_a_batch_rejected_later_are_withdrawn(spark, scratch_dir):
     assert views == [{4, 5}, {4}]
 
 
+def test_a_row_without_a_time_rejects_its_batch(spark, scratch_dir):
+    """A made-up batch in two micro-batches, whose last row has no time, and the row it had replaced."""
+    at = dt.datetime(2025, 6, 4, 10, tzinfo=dt.timezone.utc)
+    rows = [(1, 8, at, 1.0, 2.0, "cloud_cover", 4.0, "%", at), (2, 9, at, 1.0, 2.0, "cloud_cover", 5.0, "%", at), (3, 9, None, 1.0, 2.0, "cloud_cover", 6.0, "%", at)]
+    frame = spark.createDataFrame(rows, WEATHER_READINGS)
+    run, values = Run.fresh(spark, "t_no_time"), []
+    for part in (frame.where("ingest_seq < 3"), frame.where("ingest_seq = 3")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/timeless")
+        view = S.silver_readings_stream(run, S.StreamSettings(f"{scratch_dir}/timeles[s]", f"{scratch_dir}/timeless-checkpoint"))
+        values.append([r.cloud_cover_pct for r in spark.table(view).collect()])
+    assert values == [[5.0], [4.0]]
+
+
 def test_streams_of_empty_telemetry(spark, scratch_dir):
     tables.telemetry(spark, str(data_root() / "sf0.001")).limit(0).write.parquet(f"{scratch_dir}/telemetry.parquet")
     assert S.stream_telemetry_ingest(spark, scratch_dir).count() == 0

@@ -105,7 +105,7 @@ def test_silver_drops_null_hours_and_keeps_unknown_only_hours(spark):
     assert sorted(silver) == [dt.datetime(2025, 6, 1, 1), dt.datetime(2025, 6, 1, 2), dt.datetime(2025, 6, 1, 2, 30)]
     assert silver[dt.datetime(2025, 6, 1, 1)].cloud_cover_pct is None
     assert silver[dt.datetime(2025, 6, 1, 2)].shortwave_radiation_wm2 == 100.0
-    view = {r.timestamp_utc: tuple(r) for r in spark.sql(silver_view_sql(run.bronze_path)).collect()}
+    view = {r.timestamp_utc: tuple(r) for r in spark.sql(silver_view_sql({"readings": run.bronze_path})).collect()}
     assert view == {k: tuple(v) for k, v in silver.items()}
 
 
