@@ -4,7 +4,8 @@ Documents are encoded in ascending ``doc_id`` order. A document's ids are serial
 little-endian integers of the vocabulary's width and compressed alone, with a zstandard
 dictionary trained on such arrays, so that reading one short document decompresses only
 that document. About a megabyte of compressed documents forms a block: a row holding the
-bytes, the dictionary's SHA-256 and an index of (doc_id, offset, length, tokens).
+bytes, the dictionary's SHA-256 and an index of (doc_id, offset, length, tokens). The
+dictionary is written beside the blocks, so that the folder alone is enough to read them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from heliograph.llm.graph import Scratch
 from heliograph.sources.tables import table_path
@@ -39,6 +39,9 @@ BLOCK = (
     "part int, first_token long, first_doc_id long, last_doc_id long, id_bytes int, dictionary_sha256 string, "
     "payload binary, index array<struct<doc_id: long, offset: int, length: int, n_tokens: long>>"
 )
+# Byte-level vocabularies write bytes as signs: printable ones as themselves, the others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
@@ -68,9 +71,9 @@ class Encoder:
         self.known = Known(self._encode_word)
         self.by_word = self._ids(" \n") == [] and self._ids("Ab, cd\nef") == self._ids("Ab,") + self._ids("cd") + self._ids("ef")
         # Letters can go straight to the merges where the vocabulary lower-cases them and splits marks off.
-        self.merges, self.to_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merges = self.tokenizer.model
         self.by_letters = self.by_word and self.tokenizer.normalizer is not None and all(
-            self._ids(word + ",.") == np.frombuffer(self._letters(word), self.dtype).tolist() + self._ids(",.") for word in ("Straightforward", "Éclair", "Ñandú", "Großmütig", "Слово")
+            self._ids(word + ",.") == np.frombuffer(self._letters(word) or b"", self.dtype).tolist() + self._ids(",.") for word in ("Straightforward", "Éclair", "Ñandú", "Großmütig", "Слово")
         )
 
     @classmethod
@@ -86,23 +89,27 @@ class Encoder:
     def _serialized(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def _letters(self, word: str) -> bytes:
-        """The ids of a run of letters, which such a vocabulary never splits before merging."""
-        if word.isascii():
-            text = word.lower()
-        else:
-            text = self.tokenizer.normalizer.normalize_str(word)
-            if not text.isalpha():  # some letters turn into a letter and a mark
-                return self._serialized(self._ids(word))
-            text = "".join(piece for piece, _ in self.to_bytes.pre_tokenize_str(text))
+    def _letters(self, word: str) -> bytes | None:
+        """The ids of a run of letters, which such a vocabulary never splits before merging.
+
+        None if normalizing turns some letter into a letter and a mark: the mark would go with
+        the punctuation after it.
+        """
+        text = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        if not text.isascii():
+            if not text.isalpha():
+                return None
+            text = text.encode().decode("latin-1").translate(BYTE_SIGNS)
         return self._serialized([t.id for t in self.merges.tokenize(text)])
 
     def _encode_word(self, word: str) -> bytes:
         """The ids of one word: of its letters and the marks after them, or of the whole."""
         letters = word.rstrip(",.;:!?")
-        if not self.by_letters or not letters.isalpha():
-            return self._serialized(self._ids(word))
-        return self._letters(word) if letters == word else self.known[letters] + self.known[word[len(letters) :]]
+        if self.by_letters and letters.isalpha():
+            ids = self._letters(letters) if letters == word or not letters.isascii() else self.known[letters]
+            if ids is not None:
+                return ids if letters == word else ids + self.known[word[len(letters) :]]
+        return self._serialized(self._ids(word))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The serialized ids of each text."""
@@ -137,6 +144,19 @@ def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
         return b""
 
 
+def write_corpus(docs: DataFrame, path: str, vocabulary: str) -> None:
+    """Write the token blocks of ``docs`` to ``path``/blocks and their dictionary to ``path``/dictionary."""
+    dictionary = train_dictionary(docs, vocabulary)
+    docs.sparkSession.createDataFrame([(bytearray(dictionary),)], "dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
+    write_blocks(docs, f"{path}/blocks", dictionary, vocabulary)
+
+
+def read_corpus(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+    """Read the documents that :func:`write_corpus` wrote to ``path``; see :func:`read_documents`."""
+    dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first().dictionary)
+    return read_documents(spark.read.schema(BLOCK).parquet(f"{path}/blocks"), dictionary, doc_ids)
+
+
 def write_blocks(docs: DataFrame, path: str, dictionary: bytes, vocabulary: str, end_id: int = END_ID) -> None:
     """Encode every document with ``end_id`` appended and write the blocks to ``path``."""
     sha = hashlib.sha256(dictionary).hexdigest()
@@ -214,25 +234,25 @@ def read_documents(blocks: DataFrame, dictionary: bytes, doc_ids: list[int] | No
     return blocks.select(*columns).mapInArrow(run, "doc_id long, part int, first_token long, n_tokens long, ids binary")
 
 
-def token_digest(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Write the token blocks of ``docs`` and describe each document as read back from them.
+def token_digest(docs: DataFrame, vocabulary: str | None = None, path: str | None = None) -> DataFrame:
+    """Write the tokens of ``docs`` to ``path`` and describe each document as read back from there.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` (with the
     end id) and ``ids_crc32`` (CRC-32 of its ids as little-endian unsigned 32-bit integers).
     A NULL or empty text has only the end id; rows that repeat a ``doc_id`` are kept, in the
-    order of their texts; an empty table gives no rows; other columns are ignored.
+    order of their texts, those without one first; an empty table gives no rows; other columns are
+    ignored. Without ``path`` the files lie in a new folder below the shared checkpoint folder.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     spark = docs.sparkSession
     scratch = Scratch(spark, "tokens")
-    dictionary = train_dictionary(docs, vocabulary)
-    path = f"{scratch.root}/blocks"
-    write_blocks(docs, path, dictionary, vocabulary)
-    blocks = spark.read.schema(BLOCK).parquet(path)
+    path = path or f"{scratch.root}/corpus"
+    write_corpus(docs, path, vocabulary)
+    blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     # One row per part: the parts are in doc_id order, so their running sum places each one.
     sizes = blocks.select("part", F.aggregate("index", F.lit(0).cast("long"), lambda n, e: n + e["n_tokens"]).alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
     before = scratch.keep(sizes.select("part", F.expr("coalesce(sum(n) OVER (ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)").alias("before")), "parts")
-    read = read_documents(blocks, dictionary).select("doc_id", "part", "first_token", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read = read_corpus(spark, path).select("doc_id", "part", "first_token", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return read.join(before, "part").select("doc_id", (F.col("before") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")
 
 
