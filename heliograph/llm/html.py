@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas, less where its text is mostly
 links. It passes them to the element that holds it, and half of them to the next one up.
-The element with most points is the article, or the article or main element around it. Plain
+The element with most points is the article, or the article or main element around it, or, on
+pages of plain divisions, the smallest one around it that holds nearly all points. Plain
 paragraphs and headings beside it belong to it. So do other siblings that are not mostly links;
 beside an article or main element, only those with a good share of its points.
 """
@@ -35,6 +36,8 @@ LAYOUT = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:has|no|with|without)[_-]\S*|eleme
 # Readers' comments are often longer than the article, so their text counts less.
 DISCUSSION, DISCUSSION_WEIGHT = re.compile(r"comment|discussion|disqus|replies|respond"), 0.2
 WHOLE = frozenset("html body main article".split())
+# On pages of plain divisions, the article is the smallest element with this share of the points.
+MOST_POINTS = 0.9
 # Elements that can stand in a head, and those whose content says nothing about its end.
 HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
 APART = frozenset("noscript template".split())
@@ -44,13 +47,15 @@ HOLDERS = frozenset("ul ol dl table tbody thead tfoot select".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skip", "named", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "named", "points", "chars", "linked", "held", "kept")
 
     def __init__(self, tag: str, parent: "Element | None", skip: bool):
         self.tag, self.parent, self.skip = tag, parent, skip
         # The nearest element around the text that is named like page furniture.
         self.named: Element | None = parent and parent.named
         self.points, self.chars, self.linked = 0.0, 0, 0
+        # The points of all text inside, and whether that text belongs to the article.
+        self.held, self.kept = 0.0, False
 
     def inside(self, other: "Element") -> bool:
         at = self
@@ -65,6 +70,7 @@ class Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.here = Element("html", None, False)
+        self.elements = [self.here]
         self.blocks: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -95,6 +101,7 @@ class Tree(HTMLParser):
         self.here = new = Element(tag, self.here, self.here.skip or self.furniture(tag, given))
         if new.skip:
             return
+        self.elements.append(new)
         names = [LAYOUT.sub("", given[k]) for k in ("class", "id") if k in given]
         if not any(FURNITURE.search(n) for n in names):
             if tag in self.stories:
@@ -220,46 +227,45 @@ def main_text(html: str | None) -> str:
     tree.close()
     tree.flush()
     blocks = without_furniture(tree)
-    scored: set[Element] = set()
+    if not blocks:
+        return ""
     for element, text, linked in blocks:
         points = points_of(text, linked)
         container = element if element.tag in ("div", "section", *WHOLE) else element.parent or element
-        for weight in (1.0, 0.5):
-            container.points += weight * points
-            scored.add(container)
-            container = container.parent
-            if container is None:
-                break
-        while element is not None:
-            element.chars += len(text)
-            element.linked += linked
-            element = element.parent
-    if not scored:
-        return ""
-    best = max(scored, key=lambda e: e.points * (1 - e.linked / max(e.chars, 1)))
+        container.points += points
+        if container.parent is not None:
+            container.parent.points += 0.5 * points
+        element.chars += len(text)
+        element.linked += linked
+        element.held += points
+    # Elements stand in page order: inner ones hand their sums on before outer ones do.
+    for element in reversed(tree.elements):
+        if element.parent is not None:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
+            element.parent.held += element.held
+    best = max(tree.elements, key=lambda e: e.points * (1 - e.linked / max(e.chars, 1)))
     at = best
     while at is not None and at.tag not in ("article", "main"):
         at = at.parent
+    if at is None:
+        # Page builders wrap each block in elements of its own: take what holds most of the page.
+        while best.parent is not None and best.held < MOST_POINTS * tree.elements[0].held:
+            best = best.parent
     best = at or best
-    kept = {best}
-    for element, text, linked in blocks:
-        # The child of the article's parent that this block lies in.
-        at = element
-        while at is not None and at.parent is not best.parent:
-            at = at.parent
-        if at is None or at in kept or best.parent is None:
+    wrapped = best.tag not in ("article", "main")
+    for element in tree.elements:
+        outer = element.parent
+        # Plain divisions of links are menus, wherever they stand.
+        links = wrapped and element.tag in ("div", "section") and element.linked >= 0.5 * element.chars
+        element.kept = element is best or outer is not None and outer.kept and not links
+        if element.kept or best.parent is None or outer is not best.parent:
             continue
-        plain = at.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table") and at.linked < 0.3 * at.chars
-        enough = best.tag not in ("article", "main") or at.points >= 0.2 * best.points
-        if plain or enough and at.linked < 0.3 * at.chars:
-            kept.add(at)
-
-    def belongs(element: Element | None) -> bool:
-        while element is not None and element not in kept:
-            element = element.parent
-        return element is not None
-
-    return "\n".join(text for element, text, _ in blocks if belongs(element))
+        # A neighbour of the article is part of it if it reads like text.
+        plain = element.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table")
+        enough = wrapped or element.points >= 0.2 * best.points
+        element.kept = (plain or enough) and element.linked < 0.3 * element.chars
+    return "\n".join(text for element, text, _ in blocks if element.kept)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Main text of small pages made up for the test."""
 
+import time
+
 from heliograph.llm.html import extracted, main_text
 
 ARTICLE = "<h1>Title</h1><p>First,  with a\n<b>bold</b> word &amp; an <a href='/x'>inner link</a>.<p>Second<br>line, unclosed <b>bold.<p>Be.</p><ul><li>one<li>two</ul>"
@@ -45,6 +47,22 @@ def test_short_closing_section():
         assert len(lines) == 6 and lines[-1] == "The end."
 
 
+def test_blocks_in_wrappers_of_their_own():
+    texts = [f"Block {i}, with words, commas, and a full stop. " * n for i, n in enumerate((9, 2, 5, 1, 7))]
+    for depth in (1, 2, 3, 4):
+        wrap = lambda inner: "<div class='elementor-widget-wrap'>" * depth + inner + "</div>" * depth
+        blocks = "".join(wrap(f"<p>{t}</p>") for t in texts)
+        links = wrap("".join(f"<a href='/{i}'>Another page</a> " for i in range(20)))
+        side = "<div class='sidebar'><p>Latest, greatest, and more.</p></div>"
+        assert main_text(f"<body>{wrap(links)}<div>{blocks}{links}</div>{side}</body>") == "\n".join(t.strip() for t in texts)
+
+
+def test_deeply_nested_page():
+    start = time.process_time()
+    assert main_text("<div>a, " * 50_000) == "\n".join(["a,"] * 50_000)
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<nav><a href='/'>x</a></nav>"), (4, "u", "plain, text &lt;b&gt;"), (5, "u", "</div></p><p>a" + " b" * 50000), (5, "u", "<p")]
     frame = spark.createDataFrame([(*p, "ignored") for p in pages], "page_id long, url string, html string, text string")
