@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.llm.graph import Scratch, components, merge, runs, tiled
+from heliograph.llm.graph import Scratch, components, id_of, merge, node_of, runs, tiled
 from heliograph.sources.tables import table_path
 
 MIN_COSINE = 0.95
@@ -120,20 +120,21 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE
     Equal vectors are compared once and counted as often as they occur. Vectors that are
     NULL, empty, zero or hold NULL or non-finite components link with nothing, and vectors
     of different lengths never link; an empty table gives no rows; other columns are ignored.
+    Rows without an id link too; a group where none has one has no component id and is kept.
     """
     scratch = Scratch(embeddings.sparkSession, "embeddings")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"))
     good = rows.where(comparable(F.col("vector")))
-    classes = scratch.keep(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).withColumn("size", F.size("vector")), "classes")
+    classes = scratch.keep(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).withColumns({"size": F.size("vector"), "node": node_of(F.col("node"), F.col("vector"))}), "classes")
     found = scratch.keep(links(classes, min_cosine), "links")
     groups = components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")), scratch)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = classes.join(counts, "node", "left").join(groups, "node", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), id_of(F.coalesce("component", "node")).alias("component_id")
     )
     joined = good.join(named, "vector").select("vec_id", "n_links", "component_id")
     alone = rows.where(~comparable(F.col("vector"))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return joined.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return joined.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,6 +32,20 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+# Groups of rows without an id are numbered from here on, above all ids.
+NO_ID = 1 << 62
+
+
+def node_of(least_id: Column, value: Column) -> Column:
+    """The smallest id of the rows that share ``value``, or a number made from it if none has an id."""
+    return F.coalesce(least_id, F.shiftrightunsigned(F.xxhash64(value), 2).bitwiseOR(F.lit(NO_ID)))
+
+
+def id_of(node: Column) -> Column:
+    """The id a node stands for; NULL if it has none."""
+    return F.when(node < NO_ID, node)
+
+
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components of undirected ``links`` (``src``, ``dst``, both long).
 

@@ -19,9 +19,10 @@ ROUNDS = 8
 # Session setting that holds the secret key; the default only serves trials.
 KEY_SETTING, TRIAL_KEY = "spark.heliograph.pseudonymKey", "trial key"
 
-MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+# The domain is one run of characters: a repeated group would overflow the stack on long ones.
+MAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-][\p{L}\p{N}.-]*\.[\p{L}]{2,}"
 CREDENTIAL = r"(?<!\w)(?:AKIA[0-9A-Z]{16}(?!\w)|(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{12,}+[\"']?)"
-DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])"
+DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
 # A run of numbers that may hold card numbers. It ends before a date, an address, a phone number
 # with hyphens, a decimal number or a long number, which are found on their own.
@@ -46,7 +47,7 @@ NATIONAL = "|".join((
 PHONE = rf"(?<![\w+])(?:{INTERNATIONAL}|{NATIONAL})(?!\w)"
 CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0)"
 ANY = "|".join((MAIL, CREDENTIAL, DATE, ADDRESS, CARD, PHONE))
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy", r"^(?:\d|\d\d/\d)/": "M/d/yyyy", r"^\d{4}/": "yyyy/MM/dd"}
 
 
 def _keyed(key: str, *values: Column) -> Column:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.llm.graph import Scratch, components, merge, runs, tiled
+from heliograph.llm.graph import Scratch, components, id_of, merge, node_of, runs, tiled
 from heliograph.sources.tables import table_path
 
 BITS = 64
@@ -107,12 +107,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     smallest ``doc_id`` reachable. A NULL, empty or blank text has fingerprint zero and
     links like any other; fewer words than a shingle count as one shingle; equal texts
     always share a component; an empty table gives no rows; other columns are ignored.
+    Documents without an id join groups too; a group where none has one has no component id.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.keep(fingerprints(docs, shingle_words), "fingerprints")
-    classes = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
+    classes = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).select("fingerprint", node_of(F.col("least"), F.col("fingerprint")).alias("node")), "classes")
     groups = components(fingerprint_links(classes, radius), scratch)
-    named = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    named = classes.join(groups, "node", "left").select("fingerprint", id_of(F.coalesce("component", "node")).alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

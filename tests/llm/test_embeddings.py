@@ -26,3 +26,9 @@ def test_matches_all_pairs(spark):
             todo += new
         assert found[i] == (len(linked.get(i, ())), min(reach), i == min(reach)), i
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_without_ids(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.01]), (9, [0.0, 1.0]), (None, [0.01, 1.0]), (None, None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [(0, 0, 0, True), (0, 1, 0, True), (0, 1, 0, True), (0, 1, 9, False), (9, 1, 9, True)]

@@ -44,3 +44,9 @@ def test_matches_all_pairs(spark):
     assert len(set(group.values())) < len(group) - 10
     assert near_duplicates(frame.limit(0)).count() == 0
     assert near_duplicates(frame.limit(1).union(frame.limit(1))).count() == 2
+
+
+def test_documents_without_ids(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (9, "e f g h"), (None, "e f g h"), (None, "x y z")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 0), (0, 9), (9, 9)]
