@@ -5,7 +5,9 @@ vectors are rotated and split into blocks of few dimensions. The blocks' squared
 add up to the whole, so a pair within the limit is within a block's proportional share of
 it in at least one block. Each block is joined by range on its first coordinate: slabs at
 least as wide as the block's radius, each with the visitors from the slab below that can be
-in reach. The union of the blocks' candidates is verified exactly, in double precision.
+in reach. Within a slab the rows are ordered by the block's second coordinate, and only those
+in reach of each other there are compared. The union of the blocks' candidates is verified
+exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -22,9 +24,15 @@ from heliograph.sources.tables import table_path
 
 MIN_COSINE = 0.95
 BLOCKS = 4
-ROWS_PER_TILE = 8000
-# Widens ranges against rounding; the exact check decides.
+# A tile of this many rows of 64 dimensions takes some 50 MB to compare.
+ROWS_PER_TILE = 32_000
+# Widen ranges against rounding, in double and in single precision; the exact check decides.
 SLACK = 1e-9
+SINGLE_SLACK = 1e-5
+# Rows compared at once: a chunk of distances stays in the processor's cache.
+CHUNK = (256, 1024)
+# Candidate pairs verified together.
+PAIRS = 50_000
 
 
 def rotation(size: int) -> np.ndarray:
@@ -65,6 +73,37 @@ def slabs(classes: DataFrame, limit: float) -> DataFrame:
     return classes.select("node", "copies", "size", "vector").mapInArrow(run, "block int, slab long, home boolean, node long, copies long, size int, vector array<float>")
 
 
+def close_pairs(part: np.ndarray, key: np.ndarray, share: float, sides: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose ``part`` may be within the squared distance ``share``, missing none that is.
+
+    Each of ``sides`` names the rows to compare with each other, both ordered by ``key``, one of
+    the coordinates; for rows compared among themselves each pair comes once.
+    """
+    norm, one = np.einsum("ij,ij->i", part, part)[:, None], np.ones((len(part), 1))
+    # One product of these gives the squared distances.
+    here = np.hstack([-2 * part, one, norm]).astype(np.float32)
+    there = np.hstack([part, norm, one]).astype(np.float32)
+    reach, limit = np.sqrt(share) + SLACK, np.float32(share + SINGLE_SLACK)
+    held, waiting = [], 0
+    for left, right in sides:
+        facing, keys = np.ascontiguousarray(there[right].T), key[right]
+        for at in range(0, len(left), CHUNK[0]):
+            rows = left[at : at + CHUNK[0]]
+            low, high = np.searchsorted(keys, [key[rows[0]] - reach, key[rows[-1]] + reach])
+            for i in range(at if left is right else low, high, CHUNK[1]):
+                a, b = np.divmod(np.flatnonzero(here[rows] @ facing[:, i : min(i + CHUNK[1], high)] <= limit), min(CHUNK[1], high - i))
+                if left is right:
+                    once = a + at < b + i
+                    a, b = a[once], b[once]
+                held.append((rows[a], right[b + i]))
+                waiting += len(a)
+                if waiting >= PAIRS:
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held, waiting = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def links(classes: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile: the vectors (``node``) each class is linked to, as a count, and a ``root`` that joins its group."""
     limit = 2 - 2 * min_cosine
@@ -76,30 +115,28 @@ def links(classes: DataFrame, min_cosine: float) -> DataFrame:
             share = limit * np.diff(edges) / size + SLACK
             unit = _units(tile["vector"].combine_chunks())
             turned = unit @ rotation(size)
-            part = np.ascontiguousarray(turned[:, edges[block] : edges[block + 1]])
-            norm = np.einsum("ij,ij->i", part, part)
+            part, key = turned[:, edges[block] : edges[block + 1]], turned[:, min(edges[block] + 1, edges[block + 1] - 1)]
             node, copies, home, cut = (tile[c].to_numpy() for c in ("node", "copies", "home", "cut"))
-            across = tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py()
+            order, first, second = np.argsort(key), tile["tile_a"][0].as_py(), tile["tile_b"][0].as_py()
+            mine, guests = ({c: order[(home == at_home)[order] & (cut == c)[order]] for c in (first, second)} for at_home in (True, False))
+            # Two visitors meet in the slab that they come from.
+            sides = [(mine[first], mine[second]), (mine[first], guests[second])]
+            if first != second:
+                sides.append((guests[first], mine[second]))
             found, root = np.zeros(len(node), np.int64), np.arange(len(node))
-            for at in range(0, len(node), 256):
-                near = part[at : at + 256] @ part.T
-                near *= -2
-                near += norm
-                a, b = np.nonzero(near <= (share[block] - norm[at : at + 256])[:, None])
-                a += at
-                fits = (a < b) & (home[a] | home[b]) & ((cut[a] != cut[b]) | (not across))
-                a, b = a[fits], b[fits]
-                for i in range(0, len(a), 50_000):
-                    x, y = a[i : i + 50_000], b[i : i + 50_000]
+            for a, b in close_pairs(part, key, share[block], sides):
+                for i in range(0, len(a), PAIRS):
+                    x, y = a[i : i + PAIRS], b[i : i + PAIRS]
                     linked = np.einsum("ij,ij->i", unit[x], unit[y]) >= min_cosine
                     x, y = x[linked], y[linked]
                     # A pair counts in the first block that it is within the share of.
                     apart = np.add.reduceat((turned[x] - turned[y]) ** 2, edges[:-1], axis=1)
                     once = (apart <= share).argmax(axis=1) == block
                     x, y = x[once], y[once]
-                    np.add.at(found, x, copies[y])
-                    np.add.at(found, y, copies[x])
-                    merge(root, x, y)
+                    if len(x):
+                        np.add.at(found, x, copies[y])
+                        np.add.at(found, y, copies[x])
+                        merge(root, x, y)
             some = found > 0
             yield pa.record_batch([pa.array(node[some]), pa.array(found[some]), pa.array(node[root[some]])], names=["node", "links", "root"])
 

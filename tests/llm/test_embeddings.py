@@ -1,11 +1,29 @@
 """Near-duplicate vectors against all pairs."""
 
 import numpy as np
+import pytest
 
-from heliograph.llm.embeddings import near_duplicate_vectors
+from heliograph.llm import embeddings
+from heliograph.llm.embeddings import close_pairs, near_duplicate_vectors
 
 
-def test_matches_all_pairs(spark):
+def test_close_pairs_misses_none():
+    part = np.random.default_rng(5).normal(scale=0.125, size=(3000, 4))
+    order = np.argsort(part[:, 1])
+    left, right = order[order % 3 > 0], order[order % 3 == 0]
+    apart = ((part[:, None] - part) ** 2).sum(axis=2)
+    for sides, rows in (([(order, order)], order), ([(left, right)], left)):
+        found = [tuple(sorted(p)) for a, b in close_pairs(part, part[:, 1], 0.02, sides) for p in zip(a.tolist(), b.tolist())]
+        assert len(found) == len(set(found))
+        others = order if rows is order else right
+        near = {tuple(sorted((int(a), int(b)))) for a in rows for b in others[apart[a, others] <= 0.02] if a != b}
+        assert len(near) > 1000 and near <= set(found)
+        assert all(apart[p] < 0.0201 for p in found)
+
+
+@pytest.mark.parametrize("rows_per_tile", [32_000, 30])
+def test_matches_all_pairs(spark, monkeypatch, rows_per_tile):
+    monkeypatch.setattr(embeddings, "ROWS_PER_TILE", rows_per_tile)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 12))
     vectors = [v + rng.normal(scale=s, size=12) for v in base for s in (0, 0.1, 0.2, 0.3, 0.35)] + [base[0] * 2, base[0], base[0]]
