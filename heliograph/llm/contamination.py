@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliograph.llm.graph import Scratch, bound
+from heliograph.llm.graph import Scratch, bound, node_of
 from heliograph.sources.tables import table_path
 
 WINDOW = 10
@@ -56,6 +56,16 @@ def postings(docs: DataFrame, words: DataFrame) -> DataFrame:
     return placed.join(words, "word").groupBy("word", "doc_id").agg(F.array_sort(F.collect_list("position")).alias("positions"))
 
 
+def within(a: Column, b: Column, near: int) -> Column:
+    """True if a position of ``a`` and one of ``b`` are at most ``near`` apart, in linear steps after a sort.
+
+    The closest two positions of different lists are neighbours once both are sorted together.
+    """
+    both = F.sort_array(F.concat(F.transform(a, lambda p: p * 2), F.transform(b, lambda q: q * 2 + 1)))
+    gaps = bound(both, lambda m: F.zip_with(m, F.slice(m, 2, F.size(m)), lambda p, q: (p % 2 != q % 2) & (F.shiftright(q, 1) - F.shiftright(p, 1) <= near)))
+    return F.coalesce(F.array_contains(gaps, True), F.lit(False))
+
+
 def candidates(windows: DataFrame, index: DataFrame, near: int) -> DataFrame:
     """Per document, the windows whose two rarest words occur in it close to each other.
 
@@ -66,8 +76,7 @@ def candidates(windows: DataFrame, index: DataFrame, near: int) -> DataFrame:
     a = index.join(first, "word").withColumnRenamed("positions", "a").drop("word").withColumnRenamed("word_b", "word")
     both = a.join(index.withColumnRenamed("positions", "b"), ["word", "doc_id"])
     starts = F.array_intersect(F.transform("a", lambda p: p - F.col("place_a")), F.transform("b", lambda p: p - F.col("place_b")))
-    close = F.exists("a", lambda p: F.exists("b", lambda q: F.abs(p - q) <= near))
-    met = both.select("doc_id", "phrase", "item_ids", starts.alias("starts"), close.alias("close")).where("close or size(starts) > 0")
+    met = both.select("doc_id", "phrase", "item_ids", starts.alias("starts"), within(F.col("a"), F.col("b"), near).alias("close")).where("close or size(starts) > 0")
     return met.groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "item_ids", "starts")).alias("found"))
 
 
@@ -78,11 +87,12 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, near: i
     occurrence), ``n_items`` (items with a window that occurs), ``items_sha256`` (of those
     item ids, sorted as text and joined by commas), ``contaminated``, and
     ``n_near_items`` (items of which two rare words stand within ``near`` words).
-    An item shorter than a window is one window; NULL and empty texts have no words; items
-    without an id mark words but are not counted; an empty table of items marks nothing.
+    Documents without an id are marked like any other. An item shorter than a window is one
+    window; NULL and empty texts have no words; items without an id mark words but are not
+    counted; an empty table of items marks nothing.
     """
     scratch = Scratch(docs.sparkSession, "contamination")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").alias("own_id"), node_of(F.col("doc_id").cast("long"), F.col("text")).alias("doc_id"), "text")
     windows = scratch.keep(item_windows(items, size), "windows")
     windows = scratch.keep(with_rarest_words(windows, docs, scratch), "searches")
     rare = scratch.keep(windows.select(F.explode("rare.word").alias("word")).distinct(), "rare_words")
@@ -99,7 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, near: i
         )
         return F.struct(F.size(words).cast("long").alias("n_words"), true.alias("true"))
 
-    read = docs.join(met, "doc_id", "left").select("doc_id", "found", bound(words_of(F.col("text")), marked).alias("m"))
+    read = docs.join(met, "doc_id", "left").select(F.col("own_id").alias("doc_id"), "found", bound(words_of(F.col("text")), marked).alias("m"))
     covered = F.array_distinct(F.flatten(F.transform("m.true", lambda f: F.flatten(F.transform(f["starts"], lambda s: F.sequence(s, s + f["size"] - 1))))))
     held = F.array_sort(F.array_distinct(F.flatten("m.true.item_ids")))
     near_items = F.coalesce(F.size(F.array_distinct(F.flatten("found.item_ids"))), F.lit(0))

@@ -1,9 +1,10 @@
 """Contamination against a direct search of every window in every document."""
 
 import hashlib
+import random
 import re
 
-from heliograph.llm.contamination import contamination
+from heliograph.llm.contamination import contamination, within
 
 
 def words(text):
@@ -43,8 +44,25 @@ def test_matches_a_direct_search(spark):
         assert rows == expected(DOCS, ITEMS, size)
 
 
+def test_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "x a b c d e"), (None, "b c d"), (None, "clean"), (None, None), (1 << 62, "a b c d e")], "doc_id long, text string")
+    found = contamination(docs, spark.createDataFrame(ITEMS, "item_id long, text string"), 3).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 0, 0), (0, 1, 0), (0, 3, 3), (0, 6, 5), (1 << 62, 5, 5)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     assert {r.contaminated for r in contamination(docs, none).collect()} == {False}
     assert contamination(docs.limit(0), spark.createDataFrame(ITEMS, "item_id long, text string")).count() == 0
+
+
+def test_positions_near_each_other(spark):
+    rng = random.Random(4)
+    rows = [(sorted(rng.sample(range(300), rng.randint(1, 6))), sorted(rng.sample(range(300), rng.randint(1, 6)))) for _ in range(300)]
+    rows += [([1], [5]), ([1], [6]), ([9], [9]), (list(range(0, 400_000, 8)), list(range(4, 400_000, 8)))]
+    frame = spark.createDataFrame(rows, "a array<int>, b array<int>")
+    for near in (3, 4):
+        found = frame.select(within(frame.a, frame.b, near).alias("close")).collect()
+        assert [r.close for r in found[:-1]] == [any(abs(p - q) <= near for p in a for q in b) for a, b in rows[:-1]]
+        assert found[-1].close == (near == 4)
