@@ -199,7 +199,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     words joined by a space) and ``kept_text`` (NULL where nothing was removed). Words are runs
     of anything but ASCII white space, compared as they are. NULL and empty texts have no
     words; texts shorter than a window keep all of theirs; rows with one ``doc_id`` never
-    remove each other's words; an empty table gives no rows; other columns are ignored.
+    remove each other's words; documents without an id come in no order, so they neither lose
+    words nor take any from others; an empty table gives no rows; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))

@@ -7,7 +7,7 @@ attention pooling reads windows of words; every document is covered by overlappi
 windows to its end, and its score is that of its worst window.
 
 The model is fitted on the driver from a bounded sample of labelled documents
-(``SAMPLE_PER_CLASS``); scoring runs over all documents on the executors.
+(``SAMPLE_PER_CLASS``, ``SAMPLE_CHARS``); scoring runs over all documents on the executors.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliograph.llm.recurrent import Params, _sigmoid, fit, forward, new_params
@@ -28,6 +28,8 @@ WINDOW = 64
 STRIDE = 32
 # Bound of the training sample: labelled documents of each class, which are read whole.
 SAMPLE_PER_CLASS = 1500
+# Bound of the characters learned from in each class. No document may take over a hundredth of them.
+SAMPLE_CHARS = 20_000_000
 THRESHOLD = 0.3
 GRAMS = (4, 6, 8)
 BUCKETS = 1 << 18
@@ -202,12 +204,18 @@ def held_out() -> F.Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, float | None]:
-    """Whole texts and labels of up to ``SAMPLE_PER_CLASS`` documents of each class, by hash of their id, and the toxic share of all."""
+    """Whole texts and labels to learn from, and the toxic share of all labels.
+
+    Takes up to ``SAMPLE_PER_CLASS`` documents of each class by hash of their id, as far as
+    they fit into ``SAMPLE_CHARS``; of rows that share an id, one.
+    """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~held_out())
     ranked = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ranked.where("toxic = 1").limit(SAMPLE_PER_CLASS).unionAll(ranked.where("toxic = 0").limit(SAMPLE_PER_CLASS))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
-    rows = sorted(rows, key=lambda r: (r.doc_id, r.toxic, r.text))
+    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS // 100).join(F.broadcast(chosen), "doc_id")
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    one = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).withColumn("chars", F.sum(F.length("text")).over(before))
+    rows = sorted(one.where(F.col("chars") <= SAMPLE_CHARS).select("doc_id", "toxic", "text").collect())
     share = known.agg(F.avg("toxic")).first()[0]
     return [r.text for r in rows], np.array([r.toxic for r in rows], dtype=np.int64), share
 

@@ -51,3 +51,9 @@ def test_empty_table_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, "a b c d e f g h i j"), (1, "a b c d e f g h i j")], "doc_id long, text string")
     assert [r.n_removed for r in without_repeats(frame, 8).collect()] == [0, 0]
     assert without_repeats(frame.limit(0), 8).count() == 0
+
+
+def test_documents_without_an_id_keep_their_words(spark):
+    text = "a b c d e f g h i j"
+    frame = spark.createDataFrame([(None, text), (None, text), (1, text), (2, text)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(frame, 8).collect()) == [(0, 0), (0, 0), (1, 0), (2, 10)]

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 
 from heliograph.llm import recurrent
+from heliograph.llm import toxicity as toxicity_module
 from heliograph.llm.toxicity import labelled_sample, toxicity
 
 
@@ -53,3 +54,11 @@ def test_learns_from_the_end_of_long_texts(spark):
     docs = spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string")
     texts, _, _ = labelled_sample(docs, docs.selectExpr("doc_id", "1 as toxic"))
     assert texts and set(texts) == {text}
+
+
+def test_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_module, "SAMPLE_CHARS", 1000)
+    docs = spark.createDataFrame([(i, "x" * 10) for i in range(300)] + [(1, "y"), (1, "x" * 10), (500, "z" * 11)], "doc_id long, text string")
+    texts, labels, _ = labelled_sample(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert len(texts) == len(labels) and [(labels == c).sum() for c in (0, 1)] == [100, 100]
+    assert set(texts) <= {"x" * 10}
