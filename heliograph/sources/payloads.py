@@ -52,6 +52,15 @@ def with_numbers_as_text(body: Column) -> Column:
     return F.regexp_replace(body, NUMBER, '$1"$2"')
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once per row, however often later steps use them.
+
+    Spark copies the expression of an ordinary column into each filter above it, and there into
+    functions that run per array element. It does not copy what a generator returns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def decode(payloads: DataFrame) -> DataFrame:
     """Add ``is_valid``, ``hourly``, ``hourly_units`` and ``utc_offset_seconds``.
 
@@ -62,14 +71,13 @@ def decode(payloads: DataFrame) -> DataFrame:
     series = F.transform_values(F.col("_p.hourly"), lambda k, v: F.when(v.startswith("["), F.from_json(v, "array<string>")))
     empty_series = F.create_map().cast("map<string,array<string>>")
     empty_units = F.create_map().cast("map<string,string>")
-    return (
-        payloads.withColumn("_p", F.from_json(with_numbers_as_text(F.col("body")), BODY_SCHEMA))
-        .withColumn("is_valid", is_json_object(F.col("body")))
-        .withColumn("hourly", F.when(F.col("is_valid"), F.coalesce(series, empty_series)))
-        .withColumn("hourly_units", F.when(F.col("is_valid"), F.coalesce(F.col("_p.hourly_units"), empty_units)))
-        .withColumn("utc_offset_seconds", F.col("_p.utc_offset_seconds").try_cast("double").cast("bigint"))
-        .drop("_p")
-    )
+    parsed = with_computed(payloads, _p=F.from_json(with_numbers_as_text(F.col("body")), BODY_SCHEMA), is_valid=is_json_object(F.col("body")))
+    return with_computed(
+        parsed,
+        hourly=F.when(F.col("is_valid"), F.coalesce(series, empty_series)),
+        hourly_units=F.when(F.col("is_valid"), F.coalesce(F.col("_p.hourly_units"), empty_units)),
+        utc_offset_seconds=F.col("_p.utc_offset_seconds").try_cast("double").cast("bigint"),
+    ).drop("_p")
 
 
 def _series(hourly: Column) -> Column:
@@ -97,7 +105,7 @@ def annotate(decoded: DataFrame, local_times: bool = False) -> DataFrame:
         times = F.transform(times_text, lambda t: parse_local_timestamp(t, F.col("utc_offset_seconds")))
     else:
         times = F.transform(times_text, parse_timestamp_utc)
-    df = decoded.withColumn("_times", times)
+    df = with_computed(decoded, _times=times)
     series = _series(hourly)
     has_series = (
         F.col("is_valid") & (F.size(hourly) > 0) & F.map_contains_key(hourly, F.lit("time"))
@@ -134,20 +142,19 @@ def explode_rows(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.explode(_series(F.col("hourly"))).alias("_e"),
     )
     n = _rows_of(F.col("_e"), F.col("_times"))
-    return per_var.select(
-        "payload_id",
-        F.col("_e.key").alias("variable_name"),
-        F.posexplode(F.slice("_e.value", 1, n)).alias("pos", "_v"),
-        "latitude", "longitude", "hourly_units", "_times", *keep,
+    # Each value goes with its time, so that no row carries the times of the whole payload.
+    values = F.arrays_zip(F.slice("_e.value", 1, n).alias("value"), F.slice("_times", 1, n).alias("time"))
+    return with_computed(per_var, variable_name=F.col("_e.key"), unit=_unit_of(F.col("hourly_units"), F.col("_e.key"))).select(
+        "payload_id", "variable_name", F.posexplode(values).alias("pos", "_v"), "latitude", "longitude", "unit", *keep
     ).select(
         "payload_id",
         "variable_name",
         F.col("pos").cast("int").alias("pos"),
-        F.element_at("_times", F.col("pos") + 1).alias("timestamp_utc"),
+        F.col("_v.time").alias("timestamp_utc"),
         "latitude",
         "longitude",
-        F.col("_v").try_cast("double").alias("value"),
-        _unit_of(F.col("hourly_units"), F.col("variable_name")).alias("unit"),
+        F.col("_v.value").try_cast("double").alias("value"),
+        "unit",
         *keep,
     )
 
