@@ -5,6 +5,8 @@ until their sums meet a target share for every source, every language and every
 once. A cell's raked weight over its tokens gives the chance at which each of its
 documents is sampled, so the sample has the target mixture in expectation.
 
+Topics are learned from the texts unless the table names them.
+
 Without given targets, rare sources, languages and topics count as one value while raking,
 so that a few stray documents do not lower the chance of all others.
 """
@@ -13,15 +15,19 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliograph.llm.graph import Scratch
+from heliograph.llm.topics import with_topics
 from heliograph.sources.tables import table_path
 
 MARGINS = ("source", "lang", "topic")
-# Targets: a value's share goes with its tokens to this power, which lifts the small ones.
+# Targets: a value's share is that of its cells' tokens to this power, which lifts the small ones.
+# As all margins are sums of the same cells, weights that meet them all exist, also where a
+# topic is found in one language only.
 TEMPER = 0.9
 # Values with less than this share of all tokens are raked as one. Cells with the highest
 # rates are kept whole until they hold this share; the next rate sets the scale.
@@ -31,12 +37,6 @@ MAX_SWEEPS = 30
 SEED = 11
 
 
-def text_form(text: Column) -> Column:
-    """The form of a text by its words and lines, as a topic for tables that name none."""
-    words, lines = F.size(F.split(text, " ")), F.size(F.split(text, "\n"))
-    return F.when(text.isNull() | (words < 12 * lines) | (words < 100), "note").when(words < 1000, "article").otherwise("long read")
-
-
 def common_names(cells: DataFrame, margin: str) -> DataFrame:
     """The name (``_margin``) under which each value of a margin is raked.
 
@@ -93,9 +93,9 @@ def raked_in_memory(cells: DataFrame, power: float = TEMPER) -> DataFrame:
     for margin in MARGINS:
         sums: dict[str, float] = defaultdict(float)
         for r in rows:
-            sums[r[margin]] += r["tokens"]
-        whole = sum(n**power for n in sums.values())
-        shares[margin] = {value: n**power / whole for value, n in sums.items()}
+            sums[r[margin]] += r["tokens"] ** power
+        whole = sum(sums.values())
+        shares[margin] = {value: n / whole for value, n in sums.items()}
     for r in rows:
         r["weight"] = float(r["tokens"])
     for _ in range(MAX_SWEEPS):
@@ -113,21 +113,27 @@ def raked_in_memory(cells: DataFrame, power: float = TEMPER) -> DataFrame:
     return cells.sparkSession.range(1).select(F.inline(table))
 
 
-def sampled(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, seed: int = SEED) -> DataFrame:
+def sampled(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, seed: int = SEED, returned: Sequence[str] | None = None) -> DataFrame:
     """Add ``mix``, a struct of each document's cell, chance and whether it is sampled.
 
     Its fields: ``source``, ``lang`` and ``topic``, ``tokens`` (words between spaces),
     ``probability`` and ``kept``. The most wanted cells are kept whole. With given ``targets``
     that is only the one with the highest rate, so that they are met exactly. A document's draw is a hash of its ``doc_id``, or of its text if that is NULL, so it is the same in every run. NULL sources and languages
-    form a value of their own, "unknown"; empty texts count as one token; all input rows and
-    columns are returned, repeated rows with equal draws.
+    form a value of their own, "unknown"; without a given ``topic``, texts get those learned from their words; empty texts count as one token; all input rows and
+    columns (or only those ``returned``) come back, repeated rows with equal draws.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    named = {m: F.coalesce(F.col(m).cast("string"), F.lit("unknown")) for m in MARGINS[:2]} | {"topic": text_form(F.col("text")) if topic is None else F.coalesce(topic.cast("string"), F.lit("unknown"))}
-    cell = F.struct(*[c.alias(m) for m, c in named.items()])
-    tokens = F.coalesce(F.size(F.split("text", " ")), F.lit(1)).cast("long")
-    tokens = F.greatest(tokens, F.lit(1))
-    cells = scratch.keep(docs.select(cell.alias("c"), tokens.alias("t")).groupBy("c").agg(F.sum("t").alias("tokens")).select("c.*", "tokens"), "cells")
+    columns = docs.columns if returned is None else list(returned)
+    tokens = F.greatest(F.coalesce(F.size(F.split("text", " ")), F.lit(1)).cast("long"), F.lit(1))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    own = {"_source": F.col("source"), "_lang": F.col("lang"), "_tokens": tokens, "_draw": draw}
+    rows = docs.withColumns(own)
+    if topic is None:
+        rows = with_topics(rows, "_topic", scratch, [*columns, *own])
+    else:
+        rows = rows.withColumn("_topic", topic)
+    cell = F.struct(*[F.coalesce(F.col(f"_{m}").cast("string"), F.lit("unknown")).alias(m) for m in MARGINS])
+    cells = scratch.keep(rows.select(cell.alias("c"), "_tokens").groupBy("c").agg(F.sum("_tokens").alias("tokens")).select("c.*", "tokens"), "cells")
     if targets:
         rate = rake(cells, targets, scratch).withColumn("_rate", F.col("weight") / F.col("tokens"))
         most = rate.agg(F.max("_rate")).first()[0] or 1.0
@@ -140,13 +146,12 @@ def sampled(docs: DataFrame, topic: Column | None = None, targets: dict[str, Dat
         most = rate.agg(F.percentile("_rate", F.lit(1 - LEAST_SHARE), F.col("tokens"))).first()[0] or 1.0
         rate = cells.join(rate.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "_rate"), [f"_{m}" for m in MARGINS])
     chances = scratch.keep(rate.select(F.struct(*MARGINS).alias("_cell"), F.least(F.col("_rate") / most, F.lit(1.0)).alias("_chance")), "chances")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)), 11) / F.lit(float(1 << 53))
     chance = F.coalesce("_chance", F.lit(0.0))
-    mixed = docs.withColumn("_cell", cell).withColumn("_tokens", tokens).join(chances, "_cell", "left")
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct("_cell.*", F.col("_tokens").alias("tokens"), chance.alias("probability"), (draw < chance).alias("kept")).alias("mix"))
+    mixed = rows.withColumn("_cell", cell).join(chances, "_cell", "left")
+    return mixed.select(*[F.col(f"`{c}`") for c in columns], F.struct("_cell.*", F.col("_tokens").alias("tokens"), chance.alias("probability"), (F.col("_draw") < chance).alias("kept")).alias("mix"))
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every one of the ``documents`` with its sampling chance and whether it is in the mixture."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text", "source", "lang")
-    return sampled(docs).select("doc_id", "mix.*")
+    return sampled(docs, returned=["doc_id"]).select("doc_id", "mix.*")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from heliograph.llm.mixing import sampled
+from heliograph.llm.mixing import raked_in_memory, sampled
 
 
 def test_sample_meets_all_targets(spark):
@@ -44,3 +44,22 @@ def test_stray_documents_do_not_set_the_scale(spark):
     assert before > 3000 and abs(expected(found) - before) < 0.01 * before
     assert {(r.source, r.lang) for r in found if r.doc_id < 0} == {("new", "en"), ("books", "xx")}
     assert all(r.probability > 0 for r in found)
+
+
+def test_topics_follow_the_words_of_a_text_not_its_length(spark):
+    # Texts made up for the test.
+    subjects = ["planet orbit telescope galaxy comet", "flour butter oven dough sugar", "striker goalkeeper penalty referee stadium"]
+    rows = [(i, " ".join([subjects[i % 3]] * (1 + i % 40 * 10)), "web", "en") for i in range(240)]
+    found = sampled(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).select("doc_id", "mix.topic").collect()
+    topics = [{r.topic for r in found if r.doc_id % 3 == k} for k in range(3)]
+    assert [len(t) for t in topics] == [1, 1, 1] and len(set.union(*topics)) == 3
+
+
+def test_targets_are_met_where_topics_keep_to_one_language(spark):
+    tokens = {("web", "en", "a"): 5000, ("books", "en", "a"): 900, ("web", "en", "b"): 300, ("web", "de", "c"): 700, ("books", "de", "c"): 60}
+    cells = spark.createDataFrame([(*k, n) for k, n in tokens.items()], "source string, lang string, topic string, tokens long")
+    fitted = raked_in_memory(cells, 0.5).collect()
+    for margin, place in (("source", 0), ("lang", 1), ("topic", 2)):
+        for value in {k[place] for k in tokens}:
+            target = sum(n**0.5 for k, n in tokens.items() if k[place] == value) / sum(n**0.5 for n in tokens.values())
+            assert abs(sum(r.weight for r in fitted if r[margin] == value) - target) < 0.002
