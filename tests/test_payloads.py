@@ -150,3 +150,9 @@ def test_numbers_stay_as_written(spark):
     assert row.hourly["m2 -3"] == [None if n == "null" else n for n in numbers]
     assert row.hourly["u"] == ["3.10"] * 20_000
     assert row.hourly_units == {"m2 -3": "10.0", "u": "2.50"}
+
+
+def test_each_body_is_parsed_once(spark):
+    df = payloads_df(spark, [MAIN_SAMPLE])
+    for rows in (P.flatten_hourly(df, local_times=True), P.flatten_hourly(df), P.time_strings(df)):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("from_json(StructField(") == 1
