@@ -6,12 +6,14 @@ in toxic than in other training documents. A bidirectional gated recurrent netwo
 attention pooling reads windows of words; every document is covered by overlapping
 windows to its end, and its score is that of its worst window.
 
-The model is fitted on the driver from a bounded sample of labelled documents
-(``SAMPLE_PER_CLASS``, ``SAMPLE_CHARS``); scoring runs over all documents on the executors.
+The model is fitted in one task from a bounded sample of labelled documents
+(``SAMPLE_PER_CLASS``, ``SAMPLE_CHARS``), so that no text comes to the driver; scoring runs over
+all documents on the executors.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,8 @@ BUCKETS = 1 << 18
 PRIOR_DOCS = 2
 # Windows scored together.
 BATCH_WINDOWS = 2048
+# Distinct words whose n-grams are looked up together.
+BATCH_WORDS = 1 << 14
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,12 +96,13 @@ def _buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def word_inputs(words: pa.Array, evidence: Evidence) -> np.ndarray:
     """The network's inputs of distinct words: the word's evidence and its n-grams' strongest and mean."""
     out = np.zeros((len(words), 3), np.float32)
-    if len(words):
-        whole, grams, owner = _buckets(words)
+    for at in range(0, len(words), BATCH_WORDS):
+        some = out[at : at + BATCH_WORDS]
+        whole, grams, owner = _buckets(words.slice(at, BATCH_WORDS))
         odds = evidence.grams[grams]
-        np.maximum.at(out[:, 1], owner, odds)
-        out[:, 0] = evidence.words[whole]
-        out[:, 2] = np.bincount(owner, odds, len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 1)
+        np.maximum.at(some[:, 1], owner, odds)
+        some[:, 0] = evidence.words[whole]
+        some[:, 2] = np.bincount(owner, odds, len(some)) / np.maximum(np.bincount(owner, minlength=len(some)), 1)
     return out
 
 
@@ -107,8 +112,8 @@ def windows_of(borders: np.ndarray, numbers: np.ndarray, padding: int) -> tuple[
     counts = np.maximum(1, -(-(sizes - WINDOW) // STRIDE) + 1)
     text = np.repeat(np.arange(len(sizes)), counts)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (borders[text] + nth * STRIDE)[:, None] + np.arange(WINDOW)
-    padded = np.append(numbers, padding)
+    at = (borders[text] + nth * STRIDE).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    padded = np.append(numbers, np.int32(padding))
     return np.where(at < borders[text + 1][:, None], padded[np.minimum(at, len(numbers))], padding), text
 
 
@@ -203,8 +208,8 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, float | None]:
-    """Whole texts and labels to learn from, and the toxic share of all labels.
+def sample_of(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float | None]:
+    """Documents to learn from (``doc_id``, ``toxic``, whole ``text``), and the toxic share of all labels.
 
     Takes up to ``SAMPLE_PER_CLASS`` documents of each class by hash of their id, as far as
     they fit into ``SAMPLE_CHARS``; of rows that share an id, one.
@@ -215,11 +220,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.n
     texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS // 100).join(F.broadcast(chosen), "doc_id")
     before = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     one = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).withColumn("chars", F.sum(F.length("text")).over(before))
-    rows = sorted(one.where(F.col("chars") <= SAMPLE_CHARS).select("doc_id", "toxic", "text").collect())
-    share = known.agg(F.avg("toxic")).first()[0]
+    return one.where(F.col("chars") <= SAMPLE_CHARS).select("doc_id", "toxic", "text"), known.agg(F.avg("toxic")).first()[0]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, float | None]:
+    """The texts and labels of :func:`sample_of` as :func:`train` takes them, to look at or to learn from elsewhere."""
+    sample, share = sample_of(docs, labels)
+    rows = sorted(sample.collect())
     return [r.text for r in rows], np.array([r.toxic for r in rows], dtype=np.int64), share
 
 
+def learned(docs: DataFrame, labels: DataFrame) -> Model:
+    """The model of the labelled documents, fitted by a task; only the model, of a fixed size, is sent back."""
+    sample, share = sample_of(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            toxic += batch.column(0).to_pylist()
+            texts += batch.column(1).to_pylist()
+        yield pa.record_batch([pa.array([pickle.dumps(train(texts, np.array(toxic, dtype=np.int64), share))])], names=["model"])
+
+    # In a fixed order, as the network's first steps depend on it.
+    rows = sample.repartition(1).sortWithinPartitions("doc_id", "toxic").select("toxic", "text")
+    found = rows.mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else train([], np.empty(0, np.int64), share)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document, having learned from the labelled ones that are not held out.
 
@@ -228,7 +255,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     blank texts score 0; repeated rows are scored alike; an empty table gives no
     rows; without labels of both classes every text gets the same score.
     """
-    model = train(*labelled_sample(docs, labels))
+    model = learned(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,6 @@
 """The network's gradient, and accuracy on held-out documents made up for the test."""
 
+import os
 import random
 import zlib
 
@@ -62,3 +63,15 @@ def test_sample_is_bounded(spark, monkeypatch):
     texts, labels, _ = labelled_sample(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
     assert len(texts) == len(labels) and [(labels == c).sum() for c in (0, 1)] == [100, 100]
     assert set(texts) <= {"x" * 10}
+
+
+def test_driver_does_not_learn(spark, monkeypatch):
+    driver, train = os.getpid(), toxicity_module.train
+
+    def elsewhere(texts, labels, share):
+        assert os.getpid() != driver and len(texts) == len(labels) > 0
+        return train(texts, labels, share)
+
+    monkeypatch.setattr(toxicity_module, "train", elsewhere)
+    docs = spark.createDataFrame([(i, "zwurk" if i % 2 else "fine") for i in range(40)], "doc_id long, text string")
+    assert toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")).count() == 40
